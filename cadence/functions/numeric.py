@@ -22,3 +22,16 @@ def parse_number(c) -> Column:
 def log1p_nonneg(c: Column) -> Column:
     """ln(1 + x) for x >= 0, else null."""
     return F.when(c >= 0, F.log1p(c))
+
+
+def log_one_plus(c) -> Column:
+    """ln(1 + x) as plain arithmetic: -inf at x = -1, NaN below, null for null.
+
+    Spark's ``log1p`` returns null at and below -1; this keeps the
+    mathematical value so that later steps can see and neutralize it.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return (F.when(c.isNull(), F.lit(None).cast("double"))
+            .when(c == -1, F.lit(float("-inf")))
+            .when(c < -1, F.lit(float("nan")))
+            .otherwise(F.log1p(c)))
