@@ -19,7 +19,7 @@ def duck(data_dir: str):
     return con
 
 
-def _norm(v, digits=6):
+def _norm(v, digits=None):
     if v is None:
         return None
     if isinstance(v, float):
@@ -27,7 +27,7 @@ def _norm(v, digits=6):
             return "nan"
         if v == 0:
             return 0.0
-        return float(f"{v:.{digits}g}")
+        return float(f"{v:.{digits}g}") if digits else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -60,7 +60,15 @@ def rows_of_duck(con, sql, columns):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_norm(x, 5))) for x in row)
+
+
+def _close(a, b, rel_tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, data_dir, sql, rel_tol=1e-6):
@@ -73,7 +81,4 @@ def assert_same(spark_df, data_dir, sql, rel_tol=1e-6):
     got_s, exp_s = sorted(got, key=_key), sorted(expected, key=_key)
     for g, e in zip(got_s, exp_s):
         for c, a, b in zip(columns, g, e):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (c, g, e)
-            else:
-                assert a == b, (c, g, e)
+            assert _close(a, b, rel_tol), (c, g, e)
