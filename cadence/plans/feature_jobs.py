@@ -339,3 +339,16 @@ FROM cl
 def infer_catalogue_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, presence and small value domains of the cleaned track columns."""
     return enc.infer_schema(cleaned_catalogue(spark, data_dir))
+
+
+def knn_impute_playcount(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Playcount filled by the mean of the ten nearest tracks on standardized item indicators.
+
+    Lists are parsed and de-duplicated as in cleaning; only rows without a
+    usable playcount are filled, from rows that have one.
+    """
+    from cadence.operators.clean import parse_catalogue
+    from cadence.operators.impute import knn_impute
+    prepare(spark)
+    parsed = parse_catalogue(read_table(spark, data_dir, "catalogue")).dropDuplicates(["track_id"])
+    return knn_impute(parsed, k)
