@@ -65,15 +65,22 @@ def _stitch(gap: int):
         pdf = pdf.sort_values(["chunk", "x_hi"], kind="mergesort")
         init = pdf["init_last"].iloc[0]
         last = None if pd.isna(init) else int(init)
+        chunks = pdf["chunk"].to_numpy()
+        x_hi = pdf["x_hi"].to_numpy()
+        exits = pdf["exit_t"].to_numpy()
+        bounds = np.flatnonzero(np.diff(chunks)) + 1
+        starts = np.concatenate([[0], bounds])
+        ends = np.concatenate([bounds, [len(chunks)]])
         out_chunks, out_in = [], []
-        for chunk, part in pdf.groupby("chunk", sort=True):
-            out_chunks.append(chunk)
+        for a, b in zip(starts, ends):
+            out_chunks.append(int(chunks[a]))
             out_in.append(last)
-            x = None if last is None else last + gap
-            for _, r in part.iterrows():
-                if x is None or x <= r["x_hi"]:
-                    last = int(r["exit_t"])
-                    break
+            if last is None:
+                last = int(exits[a])
+                continue
+            j = a + int(np.searchsorted(x_hi[a:b], last + gap, side="left"))
+            if j < b:
+                last = int(exits[j])
         return pd.DataFrame({"key": pdf["key"].iloc[0], "chunk": out_chunks,
                              "last_in": pd.array(out_in, dtype="Int64")})
     return run
@@ -96,7 +103,7 @@ def _mark(gap: int):
 
 
 def cooldown_accept(events: DataFrame, key: str, ts: str, cooldown_s: int = 300,
-                    chunk_s: int = 3600, initial_state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    chunk_s: int = 86400, initial_state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(event_id, accepted) for every event, and the final (key, last_accepted) state.
 
     ``events`` needs ``event_id``, ``key`` and ``ts`` columns, one row per event.

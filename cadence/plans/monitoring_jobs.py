@@ -270,15 +270,19 @@ def cooldown_throttle(spark: SparkSession, data_dir: str, cooldown_s: int = 300,
     if state_root:
         previous = latest_version(spark, state_root)
         initial = spark.read.parquet(previous) if previous else None
-    marked, state = cooldown_accept(events, "trigger", "published_at", cooldown_s, initial_state=initial)
-    root = state_root or output_root(spark, "cooldown_state")
-    _write_version(state, root)
-    decoded = ig.decode_build_events(events).select("event_id", "valid")
+    marked, _ = cooldown_accept(events, "trigger", "published_at", cooldown_s, initial_state=initial)
     text = F.try_to_binary(F.col("data"), F.lit("base64")).cast("string")
     v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
     reason = F.try_variant_get(v, "$.reason", "string")
-    return (events.select("event_id", "trigger", "published_at", reason.alias("reason"))
-            .join(marked, "event_id").select("event_id", "trigger", "published_at", "accepted", "reason"))
+    result = (events.select("event_id", "trigger", "published_at", reason.alias("reason"))
+              .join(marked, "event_id").select("event_id", "trigger", "published_at", "accepted", "reason"))
+    path = _write_version(result, output_root(spark, "cooldown_decisions"))
+    written = spark.read.parquet(path)
+    state = (written.where("accepted").groupBy("trigger").agg(F.max("published_at").alias("last_accepted")))
+    if initial is not None:
+        state = initial.unionByName(state).groupBy("trigger").agg(F.max("last_accepted").alias("last_accepted"))
+    _write_version(state, state_root or output_root(spark, "cooldown_state"))
+    return written
 
 
 COOLDOWN_THROTTLE_SQL = """
