@@ -406,3 +406,173 @@ def ingest_chart_catalogue(spark: SparkSession, data_dir: str, out_root: str | N
     log.info("ingest_chart_catalogue: %d crawls dropped as incomplete: %s", len(dropped_rows),
              [r["crawl_id"] for r in dropped_rows[:20]])
     return spark.read.parquet(path)
+
+
+SUSTAINED_ALERTS_SQL = _POINTS_SQL + """
+, r AS (SELECT * FROM (VALUES ('data_drift', '>', 0.1, 300), ('prediction_drift', '>', 0.1, 300),
+          ('schema_drift', '>=', 1.0, 300), ('cpu_utilization', '>', 0.8, 300), ('memory_utilization', '>', 0.8, 300),
+          ('gpu_utilization', '>', 0.8, 300), ('prediction_latency_ms', '>', 1000.0, 60),
+          ('traffic_split', '<', 100.0, 300), ('retraining_jobs', '>', 0.0, 60)) t(metric, op, thr, held)),
+q AS (SELECT p.model, p.metric, p.ts, p.value, r.op, r.held,
+        CASE r.op WHEN '>' THEN p.value > r.thr WHEN '>=' THEN p.value >= r.thr ELSE p.value < r.thr END AS ok
+      FROM p JOIN r USING (metric)),
+k AS (SELECT *, sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER (PARTITION BY model, metric ORDER BY ts, value
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS kk FROM q),
+k2 AS (SELECT *, coalesce(kk, 0) AS g FROM k),
+runs AS (SELECT model, metric, g, any_value(op) AS op, any_value(held) AS held, min(ts) AS start_ts, max(ts) AS last_ts,
+           count(*) AS points, max(value) AS vmax, min(value) AS vmin FROM k2 WHERE ok GROUP BY ALL),
+ends AS (SELECT model, metric, g, min(ts) AS fail_ts FROM k2 WHERE NOT ok GROUP BY ALL)
+SELECT runs.model, runs.metric, start_ts, coalesce(fail_ts, last_ts) AS end_ts, points,
+       CASE WHEN op IN ('>', '>=') THEN vmax ELSE vmin END AS peak
+FROM runs LEFT JOIN ends USING (model, metric, g)
+WHERE epoch_us(coalesce(fail_ts, last_ts)) - epoch_us(start_ts) >= held * 1000000
+"""
+
+TRAFFIC_SHARE_BY_DAY_SQL = """
+WITH s AS (SELECT endpoint, ts, model, sum(percent) AS percent FROM (SELECT DISTINCT * FROM traffic_shares) GROUP BY ALL),
+t AS (SELECT DISTINCT endpoint, ts FROM s),
+h AS (SELECT endpoint, ts, coalesce(lead(ts) OVER (PARTITION BY endpoint ORDER BY ts),
+        CAST(CAST(ts AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ)) AS until FROM t),
+d AS (SELECT endpoint, ts, until, unnest(generate_series(CAST(ts AS DATE), CAST(until - INTERVAL 1 MICROSECOND AS DATE), INTERVAL 1 DAY)) AS day FROM h WHERE until > ts),
+p AS (SELECT endpoint, ts, CAST(day AS DATE) AS date,
+        (epoch_us(least(until, CAST(CAST(day AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ))) - epoch_us(greatest(ts, CAST(CAST(day AS DATE) AS TIMESTAMPTZ)))) / 1e6 AS secs FROM d),
+c AS (SELECT endpoint, date, sum(secs) AS covered_s FROM p GROUP BY ALL),
+w AS (SELECT p.endpoint, s.model, p.date, sum(s.percent * p.secs) AS ps FROM p JOIN s USING (endpoint, ts) GROUP BY ALL)
+SELECT w.endpoint, w.model, w.date, ps / covered_s AS weighted_percent, covered_s FROM w JOIN c USING (endpoint, date)
+"""
+
+LATEST_SNAPSHOT_SQL = """
+WITH l AS (SELECT model, data_type, arg_max(snapshot_id, (ts, snapshot_id)) AS snapshot_id, max(ts) AS ts,
+             arg_max(schema_version, (ts, snapshot_id)) AS schema_version, count(*) AS snapshots
+           FROM stat_snapshots GROUP BY ALL),
+v AS (SELECT DISTINCT model, data_type, schema_version,
+        list_transform(string_split(schema_version, '.'), lambda x: TRY_CAST(x AS BIGINT)) AS parts FROM stat_snapshots),
+v2 AS (SELECT *, list_reverse(list_filter(list_reverse(parts), lambda x, i:
+          len(list_filter(list_reverse(parts)[1:i], lambda y: coalesce(y, -1) <> 0)) > 0)) AS key FROM v),
+b AS (SELECT model, data_type, schema_version AS latest_schema_version FROM (
+        SELECT *, row_number() OVER (PARTITION BY model, data_type ORDER BY key DESC, length(schema_version), schema_version) AS r FROM v2)
+      WHERE r = 1)
+SELECT l.model, l.data_type, snapshot_id, ts, schema_version, latest_schema_version, snapshots FROM l JOIN b USING (model, data_type)
+"""
+
+_USABLE_SQL = """
+u AS (SELECT * FROM stat_snapshots WHERE try(json(statistics)) IS NOT NULL
+        AND json_type(try(json(statistics)), '$.features') = 'ARRAY')
+"""
+
+SCHEMA_DIFF_SQL = "WITH " + _USABLE_SQL + """
+, l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model, data_type ORDER BY ts DESC, snapshot_id DESC) AS r FROM u) WHERE r = 1),
+f AS (SELECT model, data_type, json_extract_string(f, '$.name') AS feature, json_extract_string(f, '$.type') AS type
+      FROM l, unnest(CAST(json_extract(statistics, '$.features') AS JSON[])) t(f)),
+tr AS (SELECT model, feature, type AS train_type FROM f WHERE data_type = 'train'),
+sv AS (SELECT model, feature, type AS serving_type FROM f WHERE data_type = 'serving'),
+both_models AS (SELECT model FROM l GROUP BY model HAVING count(DISTINCT data_type) = 2),
+d AS (SELECT coalesce(tr.model, sv.model) AS model, coalesce(tr.feature, sv.feature) AS feature, train_type, serving_type
+      FROM tr FULL JOIN sv ON tr.model = sv.model AND tr.feature = sv.feature)
+SELECT model, feature, CASE WHEN serving_type IS NULL AND train_type IS NOT NULL THEN 'missing'
+         WHEN train_type IS NULL AND serving_type IS NOT NULL THEN 'new' ELSE 'retyped' END AS change,
+       train_type, serving_type, TRUE AS schema_drift
+FROM d WHERE model IN (SELECT model FROM both_models)
+  AND ((serving_type IS NULL) <> (train_type IS NULL) OR train_type IS DISTINCT FROM serving_type)
+"""
+
+ANOMALY_DRIFT_SCORE_SQL = """
+WITH a AS (SELECT snapshot_id, model, data_type, unnest(CAST(json(anomalies) AS JSON[])) AS x FROM stat_snapshots
+           WHERE try(json(anomalies)) IS NOT NULL AND json_type(try(json(anomalies))) = 'ARRAY'),
+f AS (SELECT snapshot_id, model, data_type, json_extract_string(x, '$.feature') AS feature,
+        CAST(sum(CASE json_extract_string(x, '$.severity') WHEN 'WARNING' THEN 1 WHEN 'ERROR' THEN 2 ELSE 0 END) AS INTEGER) AS feature_score
+      FROM a GROUP BY ALL)
+SELECT *, CAST(sum(feature_score) OVER (PARTITION BY snapshot_id) AS INTEGER) AS total_score,
+       sum(feature_score) OVER (PARTITION BY snapshot_id) > 0.05 AS drift FROM f
+"""
+
+MISSING_BASELINE_SQL = "WITH " + _USABLE_SQL + """
+, m AS (SELECT model FROM stat_snapshots UNION SELECT model FROM request_log),
+t AS (SELECT model, data_type FROM m, (VALUES ('train'), ('serving')) v(data_type)),
+x AS (SELECT t.model, t.data_type, CASE WHEN EXISTS (SELECT 1 FROM u WHERE u.model = t.model AND u.data_type = t.data_type)
+        THEN 0 ELSE 1 END AS missing FROM t)
+SELECT model, data_type, CAST(missing AS INTEGER) AS missing, max(missing) OVER (PARTITION BY model) = 1 AS skip_drift FROM x
+"""
+
+DECODE_BUILD_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM build_events),
+d AS (SELECT *, try(json(try(decode(try(from_base64(data)))))) AS j FROM e),
+v AS (SELECT *, j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_extract_string(j, '$.reason') IS NOT NULL
+        AND json_extract_string(j, '$.model') IS NOT NULL AS ok FROM d)
+SELECT event_id, message_id, trigger, published_at,
+       CASE WHEN ok THEN json_extract_string(j, '$.reason') END AS reason,
+       CASE WHEN ok THEN json_extract_string(j, '$.model') END AS model, coalesce(ok, FALSE) AS valid FROM v
+"""
+
+CRAWL_FETCH_REPORT_SQL = """
+WITH p AS (SELECT *, http_status = 200 AND try(json(body)) IS NOT NULL
+             AND json_type(try(json(body)), '$.tracks.track') = 'ARRAY' AS usable,
+             TRY_CAST(json_extract_string(try(json(body)), '$.tracks."@attr".totalPages') AS INTEGER) AS tp FROM chart_pages),
+pg AS (SELECT crawl_id, page, count(*) AS n, bool_or(usable) AS ok FROM p GROUP BY ALL),
+f AS (SELECT crawl_id, count(*) AS fetches, count(*) FILTER (WHERE http_status = 429) AS status_429,
+        count(*) FILTER (WHERE http_status = 500) AS status_500,
+        count(*) FILTER (WHERE http_status = 200 AND NOT coalesce(usable, FALSE)) AS bad_bodies,
+        max(tp) FILTER (WHERE usable) AS total_pages FROM p GROUP BY crawl_id),
+g AS (SELECT pg.crawl_id, count(*) AS pages, count(*) FILTER (WHERE n > 1) AS retried_pages,
+        count(*) FILTER (WHERE ok) AS usable_pages,
+        count(*) FILTER (WHERE ok AND page BETWEEN 1 AND f.total_pages) AS in_range
+      FROM pg JOIN f USING (crawl_id) GROUP BY pg.crawl_id)
+SELECT crawl_id, fetches, pages, retried_pages, usable_pages, status_429, status_500, bad_bodies, total_pages,
+       coalesce(total_pages IS NOT NULL AND in_range = total_pages, FALSE) AS complete
+FROM f JOIN g USING (crawl_id)
+"""
+
+SERVED_RECOMMENDATION_DIVERSITY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM request_log),
+r AS (SELECT model, CAST(ts AS DATE) AS date, json_extract_string(response, '$.predictions[*].track') AS tracks
+      FROM u WHERE response IS NOT NULL AND try(json(response)) IS NOT NULL AND NOT json_exists(response, '$.error')
+        AND json_type(try(json(response)), '$.predictions') = 'ARRAY'),
+l AS (SELECT model, date, count(*) AS lists, sum(len(tracks)) AS slots FROM r GROUP BY ALL),
+i AS (SELECT model, date, unnest(tracks) AS track FROM r),
+c AS (SELECT model, date, track, count(*) AS n FROM i WHERE track IS NOT NULL GROUP BY ALL),
+t AS (SELECT model, date, count(*) AS distinct_tracks,
+        list(track ORDER BY n DESC, track) FILTER (WHERE rk <= 10) AS top_tracks FROM (
+          SELECT *, row_number() OVER (PARTITION BY model, date ORDER BY n DESC, track) AS rk FROM c) GROUP BY ALL)
+SELECT l.model, l.date, lists, CAST(slots AS BIGINT) AS slots, coalesce(distinct_tracks, 0) AS distinct_tracks,
+       coalesce(distinct_tracks, 0) / slots AS diversity, coalesce(top_tracks, CAST([] AS VARCHAR[])) AS top_tracks
+FROM l LEFT JOIN t USING (model, date)
+"""
+
+PREDICTION_DRIFT_KS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM request_log),
+ok AS (SELECT * FROM u WHERE try(json(request)) IS NOT NULL AND json_type(try(json(request)), '$.instances[0]') IS NOT NULL
+         AND response IS NOT NULL AND try(json(response)) IS NOT NULL AND NOT json_exists(response, '$.error')),
+s AS (SELECT model, ts, unnest(CAST(json_extract(response, '$.predictions[*].score') AS DOUBLE[])) AS v FROM ok),
+s2 AS (SELECT * FROM s WHERE v IS NOT NULL),
+t0 AS (SELECT min(ts) + INTERVAL 7 DAY AS cut FROM s2),
+b AS (SELECT model, v FROM s2, t0 WHERE ts < cut),
+d AS (SELECT model, CAST(ts AS DATE) AS date, v FROM s2, t0 WHERE ts >= cut),
+nb AS (SELECT model, count(*) AS nb FROM b GROUP BY model),
+nd AS (SELECT model, date, count(*) AS nd FROM d GROUP BY ALL),
+pts AS (SELECT nd.model, nd.date, b.v FROM nd JOIN b USING (model) UNION SELECT model, date, v FROM d),
+f AS (SELECT pts.model, pts.date, pts.v,
+        (SELECT count(*) FROM b WHERE b.model = pts.model AND b.v <= pts.v) AS cb,
+        (SELECT count(*) FROM d WHERE d.model = pts.model AND d.date = pts.date AND d.v <= pts.v) AS cd
+      FROM (SELECT DISTINCT * FROM pts) pts)
+SELECT f.model, f.date, nb.nb AS baseline_scores, nd.nd AS day_scores, max(abs(cb / nb.nb - cd / nd.nd)) AS statistic,
+       max(abs(cb / nb.nb - cd / nd.nd)) > 0.1 AS drift
+FROM f JOIN nb USING (model) JOIN nd USING (model, date) GROUP BY ALL
+"""
+
+INGEST_REQUEST_LOG_SQL = """
+WITH u AS (SELECT DISTINCT * FROM request_log),
+ok AS (SELECT *, json_extract(request, '$.instances[0]') AS i FROM u
+       WHERE try(json(request)) IS NOT NULL AND json_type(try(json(request)), '$.instances[0]') IS NOT NULL),
+e AS (SELECT *, response IS NULL OR try(json(response)) IS NULL OR json_exists(response, '$.error') AS is_error FROM ok),
+t AS (SELECT *, coalesce(list_filter(list_transform(CAST(json_extract(i, '$.tags') AS VARCHAR[]),
+         lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), lambda x: x IS NOT NULL AND x <> ''), []) AS tg FROM e)
+SELECT request_id, model, ts, CAST(ts AS DATE) AS date, track_id, json_extract_string(i, '$.name') AS name,
+       json_extract_string(i, '$.artist') AS artist,
+       CASE WHEN isfinite(TRY_CAST(json_extract_string(i, '$.playcount') AS DOUBLE)) THEN TRY_CAST(json_extract_string(i, '$.playcount') AS DOUBLE) END AS playcount,
+       tg AS tags, CAST(len(tg) AS INTEGER) AS num_tags,
+       CASE WHEN NOT is_error THEN json_extract_string(response, '$.predictions[0].track') END AS top_track,
+       CASE WHEN NOT is_error THEN CAST(json_extract(response, '$.predictions[0].score') AS DOUBLE) END AS top_score,
+       CASE WHEN NOT is_error THEN CAST(json_array_length(json_extract(response, '$.predictions')) AS INTEGER) END AS n_predictions,
+       is_error, latency_ms
+FROM t
+"""

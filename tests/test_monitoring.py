@@ -20,12 +20,21 @@ CASES = [
     ("daily_stats_upsert", jobs.DAILY_STATS_UPSERT_SQL),
     ("best_tuning_trial", jobs.BEST_TUNING_TRIAL_SQL),
     ("tuning_experiment_status", jobs.TUNING_EXPERIMENT_STATUS_SQL),
+    (jobs.SUSTAINED_ALERTS_SQL),
+    (jobs.TRAFFIC_SHARE_BY_DAY_SQL),
+    (jobs.LATEST_SNAPSHOT_SQL),
+    ("schema_diff", jobs.SCHEMA_DIFF_SQL),
+    (jobs.ANOMALY_DRIFT_SCORE_SQL),
+    (jobs.MISSING_BASELINE_SQL),
+    (jobs.DECODE_BUILD_EVENTS_SQL),
+    (jobs.CRAWL_FETCH_REPORT_SQL),
+    (jobs.SERVED_RECOMMENDATION_DIVERSITY_SQL),
+    (jobs.PREDICTION_DRIFT_KS_SQL),
+    (jobs.INGEST_REQUEST_LOG_SQL),
 ]
 
-SMOKE = ["ingest_request_log", "served_recommendation_diversity", "validate_serving_requests",
-         "train_serving_feature_drift", "prediction_drift_ks", "sustained_alerts", "retrain_decision",
-         "traffic_share_by_day", "decode_build_events", "latest_snapshot", "schema_diff",
-         "anomaly_drift_score", "missing_baseline", "crawl_fetch_report", "ingest_chart_catalogue"]
+SMOKE = ["validate_serving_requests", "train_serving_feature_drift", "retrain_decision",
+         "ingest_chart_catalogue"]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
