@@ -20,17 +20,17 @@ CASES = [
     ("daily_stats_upsert", jobs.DAILY_STATS_UPSERT_SQL),
     ("best_tuning_trial", jobs.BEST_TUNING_TRIAL_SQL),
     ("tuning_experiment_status", jobs.TUNING_EXPERIMENT_STATUS_SQL),
-    (jobs.SUSTAINED_ALERTS_SQL),
-    (jobs.TRAFFIC_SHARE_BY_DAY_SQL),
-    (jobs.LATEST_SNAPSHOT_SQL),
+    ("sustained_alerts", jobs.SUSTAINED_ALERTS_SQL),
+    ("traffic_share_by_day", jobs.TRAFFIC_SHARE_BY_DAY_SQL),
+    ("latest_snapshot", jobs.LATEST_SNAPSHOT_SQL),
     ("schema_diff", jobs.SCHEMA_DIFF_SQL),
-    (jobs.ANOMALY_DRIFT_SCORE_SQL),
-    (jobs.MISSING_BASELINE_SQL),
-    (jobs.DECODE_BUILD_EVENTS_SQL),
-    (jobs.CRAWL_FETCH_REPORT_SQL),
-    (jobs.SERVED_RECOMMENDATION_DIVERSITY_SQL),
-    (jobs.PREDICTION_DRIFT_KS_SQL),
-    (jobs.INGEST_REQUEST_LOG_SQL),
+    ("anomaly_drift_score", jobs.ANOMALY_DRIFT_SCORE_SQL),
+    ("missing_baseline", jobs.MISSING_BASELINE_SQL),
+    ("decode_build_events", jobs.DECODE_BUILD_EVENTS_SQL),
+    ("crawl_fetch_report", jobs.CRAWL_FETCH_REPORT_SQL),
+    ("served_recommendation_diversity", jobs.SERVED_RECOMMENDATION_DIVERSITY_SQL),
+    ("prediction_drift_ks", jobs.PREDICTION_DRIFT_KS_SQL),
+    ("ingest_request_log", jobs.INGEST_REQUEST_LOG_SQL),
 ]
 
 SMOKE = ["validate_serving_requests", "train_serving_feature_drift", "retrain_decision",
