@@ -352,3 +352,70 @@ def knn_impute_playcount(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     prepare(spark)
     parsed = parse_catalogue(read_table(spark, data_dir, "catalogue")).dropDuplicates(["track_id"])
     return knn_impute(parsed, k)
+
+
+TOP_TAG_FLAGS_SQL = _CLEAN + """
+, tt AS (SELECT tag, count(*) AS c FROM (SELECT unnest(tags) AS tag FROM cl) GROUP BY tag ORDER BY c DESC, tag LIMIT 10),
+syn AS (SELECT count(*) > 0 AS present FROM tt WHERE tag IN ('favorites', 'Favorite')),
+kept AS (SELECT tag AS flag_tag, [tag] AS members FROM tt WHERE tag NOT IN ('favorites', 'Favorite', 'MySpotigramBot')
+         UNION ALL SELECT 'favorites_combined', (SELECT list(tag) FROM tt WHERE tag IN ('favorites', 'Favorite'))
+         FROM syn WHERE present),
+f AS (SELECT cl.track_id, kept.flag_tag AS tag,
+        CAST(len(list_filter(kept.members, lambda m: list_contains(cl.tags, m))) > 0 AS INTEGER) AS flag FROM cl, kept)
+SELECT track_id, tag, flag, avg(flag) OVER (PARTITION BY track_id) AS tag_popularity_score FROM f
+"""
+
+SPLIT_TRACKS_SQL = _CLEAN + """
+, u AS (SELECT track_id, ('0x' || substr(md5('42:' || CAST(track_id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 AS u FROM cl)
+SELECT track_id, CASE WHEN u < 0.2 THEN 'test' WHEN u < 0.2 + 0.8 * 0.2 THEN 'validation' ELSE 'train' END AS split FROM u
+"""
+
+_FEATURES_SQL = _CLEAN + """
+, a AS (SELECT artist, avg(lp) AS m, count(name) AS c, count(*) AS n FROM cl WHERE artist IS NOT NULL GROUP BY artist),
+g AS (SELECT avg(lp) AS g FROM cl),
+t AS (SELECT track_id, lp, unnest(tags) AS tag FROM cl),
+p AS (SELECT tag, avg(lp) AS pop FROM t GROUP BY tag),
+tp AS (SELECT track_id, avg(pop) AS v FROM t JOIN p USING (tag) GROUP BY track_id),
+nm AS (SELECT name, arg_max(lp, track_id) AS v FROM cl GROUP BY name),
+si AS (SELECT track_id, unnest(similar_tracks) AS name FROM cl),
+sm AS (SELECT track_id, avg(coalesce(nm.v, 0.0)) AS v FROM si LEFT JOIN nm USING (name) GROUP BY track_id),
+wide AS (SELECT cl.track_id, lp AS log_playcount, CAST(len(tags) AS DOUBLE) AS num_tags,
+           CAST(len(similar_tracks) AS DOUBLE) AS num_similar_tracks, CAST(len(tags) > 50 AS DOUBLE) AS high_tag_count,
+           a.m AS artist_avg_playcount, CAST(a.c AS DOUBLE) AS artist_track_count, coalesce(tp.v, 0.0) AS avg_tag_popularity,
+           coalesce(sm.v, 0.0) AS avg_similar_tracks_playcount,
+           CASE WHEN a.n IS NULL THEN g.g ELSE (a.n * a.m + g.g) / (a.n + 1) END AS artist_target_encoded
+         FROM cl LEFT JOIN a ON a.artist = cl.artist LEFT JOIN tp ON tp.track_id = cl.track_id
+           LEFT JOIN sm ON sm.track_id = cl.track_id CROSS JOIN g)
+"""
+
+NUMERIC_STANDARDIZE_SQL = _FEATURES_SQL + """
+, long AS (UNPIVOT wide ON log_playcount, num_tags, num_similar_tracks, high_tag_count, artist_avg_playcount,
+             artist_track_count, avg_tag_popularity, avg_similar_tracks_playcount, artist_target_encoded
+           INTO NAME feature VALUE x),
+allrows AS (SELECT w.track_id, f.feature, l.x FROM wide w CROSS JOIN (SELECT DISTINCT feature FROM long) f
+            LEFT JOIN long l ON l.track_id = w.track_id AND l.feature = f.feature),
+m AS (SELECT feature, avg(x) AS mean FROM allrows GROUP BY feature),
+imp AS (SELECT a.track_id, a.feature, coalesce(a.x, m.mean) AS x, m.mean FROM allrows a JOIN m USING (feature)),
+sd AS (SELECT feature, stddev_pop(x) AS sd FROM imp GROUP BY feature),
+z AS (SELECT track_id, feature, (x - mean) / CASE WHEN sd IS NULL OR sd = 0 THEN 1 ELSE sd END AS z, mean,
+        CASE WHEN sd IS NULL OR sd = 0 THEN 1 ELSE sd END AS scale FROM imp JOIN sd USING (feature))
+SELECT track_id, feature, CASE WHEN z IS NULL OR isnan(z) OR isinf(z) THEN 0.0 ELSE z END AS value, mean, scale FROM z
+"""
+
+INFER_CATALOGUE_SCHEMA_SQL = _CLEAN + """
+, v AS (SELECT 'name' AS feature, name AS value FROM cl UNION ALL SELECT 'artist', artist FROM cl
+        UNION ALL SELECT 'album', album FROM cl UNION ALL SELECT 'tags', unnest(tags) FROM cl
+        UNION ALL SELECT 'similar_tracks', unnest(similar_tracks) FROM cl),
+d AS (SELECT feature, count(DISTINCT value) AS n, list_sort(list(DISTINCT value) FILTER (WHERE value IS NOT NULL)) AS dom
+      FROM v GROUP BY feature),
+r AS (SELECT 'name' AS feature, count(*) FILTER (WHERE name IS NULL) = 0 AS required FROM cl
+      UNION ALL SELECT 'artist', count(*) FILTER (WHERE artist IS NULL) = 0 FROM cl
+      UNION ALL SELECT 'album', count(*) FILTER (WHERE album IS NULL) = 0 FROM cl
+      UNION ALL SELECT 'tags', count(*) FILTER (WHERE tags IS NULL) = 0 FROM cl
+      UNION ALL SELECT 'similar_tracks', count(*) FILTER (WHERE similar_tracks IS NULL) = 0 FROM cl)
+SELECT 'playcount' AS feature, 'FLOAT' AS type, count(*) FILTER (WHERE playcount IS NULL) = 0 AS required,
+       CAST(NULL AS VARCHAR[]) AS domain FROM cl
+UNION ALL
+SELECT r.feature, 'STRING', r.required, CASE WHEN coalesce(d.n, 0) <= 100 THEN coalesce(d.dom, CAST([] AS VARCHAR[])) END
+FROM r LEFT JOIN d USING (feature)
+"""

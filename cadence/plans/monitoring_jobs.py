@@ -576,3 +576,76 @@ SELECT request_id, model, ts, CAST(ts AS DATE) AS date, track_id, json_extract_s
        is_error, latency_ms
 FROM t
 """
+
+
+RETRAIN_DECISION_SQL = _POINTS_SQL + """
+, l AS (SELECT model,
+          arg_max(value, (ts, value)) FILTER (WHERE metric = 'data_drift') AS data_drift,
+          arg_max(value, (ts, value)) FILTER (WHERE metric = 'prediction_drift') AS prediction_drift,
+          max(ts) FILTER (WHERE metric = 'accuracy') AS acc_ts FROM p GROUP BY model),
+a AS (SELECT l.model,
+        avg(p.value) FILTER (WHERE epoch_us(l.acc_ts) - epoch_us(p.ts) >= 0 AND epoch_us(l.acc_ts) - epoch_us(p.ts) < 86400000000) AS recent,
+        avg(p.value) FILTER (WHERE epoch_us(l.acc_ts) - epoch_us(p.ts) >= 86400000000 AND epoch_us(l.acc_ts) - epoch_us(p.ts) < 172800000000) AS before
+      FROM l LEFT JOIN p ON p.model = l.model AND p.metric = 'accuracy' GROUP BY l.model),
+x AS (SELECT l.model, data_drift, prediction_drift, recent - before AS accuracy_drop FROM l JOIN a USING (model))
+SELECT model, data_drift, prediction_drift, accuracy_drop,
+       list_filter([CASE WHEN data_drift > 0.1 THEN 'data_drift' END, CASE WHEN prediction_drift > 0.1 THEN 'prediction_drift' END,
+                    CASE WHEN accuracy_drop > 0.05 THEN 'accuracy_drop' END], lambda r: r IS NOT NULL) AS reasons,
+       len(list_filter([CASE WHEN data_drift > 0.1 THEN 'data_drift' END, CASE WHEN prediction_drift > 0.1 THEN 'prediction_drift' END,
+                    CASE WHEN accuracy_drop > 0.05 THEN 'accuracy_drop' END], lambda r: r IS NOT NULL)) > 0 AS retrain
+FROM x
+"""
+
+INGEST_CHART_CATALOGUE_SQL = """
+WITH p AS (SELECT *, http_status = 200 AND try(json(body)) IS NOT NULL
+             AND json_type(try(json(body)), '$.tracks.track') = 'ARRAY' AS usable,
+             TRY_CAST(json_extract_string(try(json(body)), '$.tracks."@attr".totalPages') AS INTEGER) AS tp FROM chart_pages),
+tot AS (SELECT crawl_id, max(tp) FILTER (WHERE usable) AS total_pages FROM p GROUP BY crawl_id),
+okp AS (SELECT crawl_id, count(DISTINCT page) FILTER (WHERE usable) AS n_ok FROM p JOIN tot USING (crawl_id)
+        WHERE page BETWEEN 1 AND total_pages GROUP BY crawl_id),
+complete AS (SELECT crawl_id FROM tot JOIN okp USING (crawl_id) WHERE n_ok = total_pages),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, page ORDER BY fetched_at DESC, page_id DESC) AS r
+      FROM p WHERE usable) WHERE r = 1 AND crawl_id IN (SELECT crawl_id FROM complete)),
+t AS (SELECT crawl_id, unnest(CAST(json_extract(body, '$.tracks.track') AS JSON[])) AS x FROM k),
+rows AS (SELECT crawl_id, TRY_CAST(json_extract_string(x, '$."@attr".rank') AS BIGINT) AS rank,
+           json_extract_string(x, '$.name') AS name, json_extract_string(x, '$.artist.name') AS artist,
+           json_extract_string(x, '$.album.title') AS album, json_extract_string(x, '$.playcount') AS playcount FROM t),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artist, track, method ORDER BY fetched_at DESC, call_id DESC) AS r
+      FROM detail_responses) WHERE r = 1),
+cb AS (SELECT artist, track, method, http_status <> 200 OR body IS NULL OR try(json(body)) IS NULL OR json_exists(try(json(body)), '$.error') AS bad,
+         CASE WHEN method = 'track.gettoptags' THEN CAST(json_extract_string(try(json(body)), '$.toptags.tag[*].name') AS VARCHAR[])
+              ELSE CAST(json_extract_string(try(json(body)), '$.similartracks.track[*].name') AS VARCHAR[]) END AS items FROM c),
+lk AS (SELECT artist, track AS name, bool_or(bad) AS any_bad,
+         any_value(items) FILTER (WHERE method = 'track.gettoptags') AS tags,
+         any_value(items) FILTER (WHERE method = 'track.getsimilar') AS sims FROM cb GROUP BY ALL)
+SELECT crawl_id, rank, rows.name, rows.artist, album, playcount,
+       CASE WHEN coalesce(any_bad, FALSE) THEN CAST([] AS VARCHAR[]) ELSE coalesce(tags, CAST([] AS VARCHAR[])) END AS tags,
+       CASE WHEN coalesce(any_bad, FALSE) THEN CAST([] AS VARCHAR[]) ELSE coalesce(sims, CAST([] AS VARCHAR[])) END AS similar_tracks
+FROM rows LEFT JOIN lk ON lk.artist = rows.artist AND lk.name = rows.name
+"""
+
+VALIDATE_SERVING_REQUESTS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM request_log),
+ok AS (SELECT model, CAST(ts AS DATE) AS date, json_extract(request, '$.instances[0]') AS i FROM u
+       WHERE try(json(request)) IS NOT NULL AND json_type(try(json(request)), '$.instances[0]') = 'OBJECT'),
+k AS (SELECT model, date, i, json_keys(i) AS keys FROM ok),
+a AS (
+  SELECT model, date, f AS feature, 'MISSING_COLUMN' AS kind FROM k, unnest(['track_id', 'name', 'artist', 'playcount']) t(f)
+    WHERE NOT list_contains(keys, f)
+  UNION ALL SELECT model, date, f, 'MISSING_VALUE' FROM k, unnest(['track_id', 'name', 'artist', 'playcount']) t(f)
+    WHERE list_contains(keys, f) AND json_type(i, '$.' || f) = 'NULL'
+  UNION ALL SELECT model, date, 'track_id', 'WRONG_TYPE' FROM k
+    WHERE list_contains(keys, 'track_id') AND json_type(i, '$.track_id') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+  UNION ALL SELECT model, date, f, 'WRONG_TYPE' FROM k, unnest(['name', 'artist']) t(f)
+    WHERE list_contains(keys, f) AND json_type(i, '$.' || f) NOT IN ('NULL', 'VARCHAR')
+  UNION ALL SELECT model, date, 'playcount', 'WRONG_TYPE' FROM k
+    WHERE list_contains(keys, 'playcount') AND json_type(i, '$.playcount') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+  UNION ALL SELECT model, date, 'tags', 'WRONG_TYPE' FROM k
+    WHERE list_contains(keys, 'tags') AND json_type(i, '$.tags') <> 'NULL' AND (json_type(i, '$.tags') <> 'ARRAY'
+      OR len(list_filter(CAST(json_extract(i, '$.tags') AS JSON[]), lambda x: json_type(x) <> 'VARCHAR')) > 0)
+  UNION ALL SELECT model, date, f, 'NEW_COLUMN' FROM k, unnest(keys) t(f)
+    WHERE f NOT IN ('track_id', 'name', 'artist', 'playcount', 'tags'))
+SELECT model, date, feature, kind, count(*) AS instances,
+       CASE WHEN kind IN ('MISSING_COLUMN', 'WRONG_TYPE') THEN 'ERROR' ELSE 'WARNING' END AS severity
+FROM a GROUP BY ALL
+"""

@@ -31,10 +31,12 @@ CASES = [
     ("served_recommendation_diversity", jobs.SERVED_RECOMMENDATION_DIVERSITY_SQL),
     ("prediction_drift_ks", jobs.PREDICTION_DRIFT_KS_SQL),
     ("ingest_request_log", jobs.INGEST_REQUEST_LOG_SQL),
+    ("retrain_decision", jobs.RETRAIN_DECISION_SQL),
+    ("ingest_chart_catalogue", jobs.INGEST_CHART_CATALOGUE_SQL),
+    ("validate_serving_requests", jobs.VALIDATE_SERVING_REQUESTS_SQL),
 ]
 
-SMOKE = ["validate_serving_requests", "train_serving_feature_drift", "retrain_decision",
-         "ingest_chart_catalogue"]
+SMOKE = ["train_serving_feature_drift"]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
