@@ -649,3 +649,46 @@ SELECT model, date, feature, kind, count(*) AS instances,
        CASE WHEN kind IN ('MISSING_COLUMN', 'WRONG_TYPE') THEN 'ERROR' ELSE 'WARNING' END AS severity
 FROM a GROUP BY ALL
 """
+
+
+def _train_serving_drift_sql() -> str:
+    from cadence.plans.feature_jobs import CLEAN_CATALOGUE_SQL
+    return f"""
+WITH tr AS (SELECT artist, playcount FROM ({CLEAN_CATALOGUE_SQL})),
+u AS (SELECT DISTINCT * FROM request_log),
+ok AS (SELECT model, CAST(ts AS DATE) AS date, json_extract(request, '$.instances[0]') AS i FROM u
+       WHERE try(json(request)) IS NOT NULL AND json_type(try(json(request)), '$.instances[0]') IS NOT NULL),
+sv AS (SELECT model, date, json_extract_string(i, '$.artist') AS artist,
+         CASE WHEN isfinite(TRY_CAST(json_extract_string(i, '$.playcount') AS DOUBLE))
+              THEN TRY_CAST(json_extract_string(i, '$.playcount') AS DOUBLE) END AS playcount FROM ok),
+svp AS (SELECT * FROM sv WHERE playcount IS NOT NULL),
+ts AS (SELECT min(playcount) AS tmin, max(playcount) AS tmax, count(*) AS tn FROM tr WHERE playcount IS NOT NULL),
+d AS (SELECT model, date, least(min(playcount), any_value(tmin)) AS lo, greatest(max(playcount), any_value(tmax)) AS hi,
+        count(*) AS sn FROM svp, ts GROUP BY ALL),
+e AS (SELECT model, date, sn, list_transform(range(1, 10), lambda i: lo + i * (hi - lo) / 10) AS inner FROM d),
+tb0 AS (SELECT e.model, e.date, len(list_filter(e.inner, lambda x: tr.playcount >= x)) AS bin
+        FROM e, tr WHERE tr.playcount IS NOT NULL),
+tb AS (SELECT model, date, bin, count(*) AS c FROM tb0 GROUP BY model, date, bin),
+sb0 AS (SELECT e.model, e.date, e.sn, len(list_filter(e.inner, lambda x: svp.playcount >= x)) AS bin
+        FROM e JOIN svp USING (model, date)),
+sb AS (SELECT model, date, bin, count(*) AS c, any_value(sn) AS sn FROM sb0 GROUP BY model, date, bin),
+g AS (SELECT model, date, b AS bin FROM e, range(10) r(b)),
+h AS (SELECT g.model, g.date, coalesce(tb.c, 0) / (SELECT tn FROM ts) AS p, coalesce(sb.c / sb.sn, 0) AS q
+      FROM g LEFT JOIN tb USING (model, date, bin) LEFT JOIN sb USING (model, date, bin)),
+js AS (SELECT model, date, 'playcount' AS feature,
+         sum(CASE WHEN p > 0 THEN 0.5 * p * log2(p / ((p + q) / 2)) ELSE 0 END
+           + CASE WHEN q > 0 THEN 0.5 * q * log2(q / ((p + q) / 2)) ELSE 0 END) AS score FROM h GROUP BY ALL),
+tsh AS (SELECT artist, count(*) / (SELECT count(*) FROM tr) AS s FROM tr GROUP BY artist),
+sa0 AS (SELECT model, date, artist, count(*) AS c FROM sv WHERE artist IS NOT NULL GROUP BY model, date, artist),
+sa AS (SELECT model, date, artist, c / sum(c) OVER (PARTITION BY model, date) AS s FROM sa0),
+days AS (SELECT DISTINCT model, date FROM sa),
+diffs AS (SELECT sa.model, sa.date, abs(sa.s - coalesce(tsh.s, 0)) AS d FROM sa LEFT JOIN tsh USING (artist)
+          UNION ALL
+          SELECT days.model, days.date, tsh.s FROM days CROSS JOIN tsh
+          WHERE NOT EXISTS (SELECT 1 FROM sa WHERE sa.model = days.model AND sa.date = days.date AND sa.artist IS NOT DISTINCT FROM tsh.artist)),
+li AS (SELECT model, date, 'artist' AS feature, max(d) AS score FROM diffs GROUP BY ALL)
+SELECT model, date, feature, score, score > 0.1 AS drift FROM (SELECT * FROM js UNION ALL SELECT * FROM li)
+"""
+
+
+TRAIN_SERVING_FEATURE_DRIFT_SQL = _train_serving_drift_sql()

@@ -34,9 +34,10 @@ CASES = [
     ("retrain_decision", jobs.RETRAIN_DECISION_SQL),
     ("ingest_chart_catalogue", jobs.INGEST_CHART_CATALOGUE_SQL),
     ("validate_serving_requests", jobs.VALIDATE_SERVING_REQUESTS_SQL),
+    ("train_serving_feature_drift", jobs.TRAIN_SERVING_FEATURE_DRIFT_SQL),
 ]
 
-SMOKE = ["train_serving_feature_drift"]
+SMOKE: list[str] = []
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
