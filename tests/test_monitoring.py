@@ -91,3 +91,26 @@ def test_cooldown_chunks_match_sequential_scan(spark):
         evs.sort()
         want = _brute_cooldown([t for t, _ in evs], 300)
         assert [got[i] for _, i in evs] == want, key
+
+
+def test_ks_distance_of_shifted_samples(spark):
+    from cadence.operators.drift import ks_by_day
+    start = dt.datetime(2026, 10, 1)
+    rows = [("m", start + dt.timedelta(hours=i), float(x)) for i, x in enumerate([1, 2, 3, 4])]
+    rows += [("m", start + dt.timedelta(days=8, hours=i), float(x)) for i, x in enumerate([3, 4, 5, 6])]
+    df = spark.createDataFrame(rows, "model string, ts timestamp, score double")
+    got = ks_by_day(df, baseline_days=7).collect()
+    assert len(got) == 1 and abs(got[0]["statistic"] - 0.5) < 1e-12
+
+
+def test_sustained_spell_ends_at_first_failing_point(spark):
+    from cadence.operators.alerts import sustained_alerts
+    start = dt.datetime(2026, 10, 1, 23, 58)
+    # A spell crossing midnight: 0.9 at 0 s, 120 s, 240 s, then 0.1 at 360 s.
+    values = [(0, 0.9), (120, 0.9), (240, 0.9), (360, 0.1), (400, 0.95)]
+    rows = [("m", "cpu_utilization", start + dt.timedelta(seconds=t), v, start) for t, v in values]
+    df = spark.createDataFrame(rows, "model string, metric string, ts timestamp, value double, ingested_at timestamp")
+    got = sustained_alerts(df).collect()
+    assert len(got) == 1
+    assert got[0]["points"] == 3 and got[0]["end_ts"] == start + dt.timedelta(seconds=360)
+    assert got[0]["peak"] == 0.9
