@@ -63,7 +63,9 @@ def ingest_request_log(spark: SparkSession, data_dir: str, out_root: str | None
     """
     good, bad = sv.clean_requests(_read(spark, data_dir, "request_log"))
     root = out_root or output_root(spark, "requests")
-    path = _write_version(good, root + "/table", partition_by=["model", "date"])
+    # Rebalance by the partition columns: adaptive execution splits a hot
+    # (model, date) into several writers and merges small ones.
+    path = _write_version(good.hint("rebalance", "model", "date"), root + "/table", partition_by=["model", "date"])
     qpath = _write_version(bad, root + "/quarantine")
     log.info("ingest_request_log: wrote %s, quarantine %s", path, qpath)
     return spark.read.parquet(path).select(*sv.REQUEST_COLUMNS)
