@@ -54,12 +54,15 @@ def top_items_per_artist(counts: DataFrame, n: int) -> DataFrame:
     return ranked.groupBy("artist").agg(*aggs)
 
 
-def global_top_items(counts: DataFrame, column: str, n: int) -> list[str]:
-    """The n most frequent items of one list column over all rows (ties by item)."""
-    rows = (counts.where(F.col("list_column") == column)
-            .groupBy("item").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), F.asc("item")).limit(n).collect())
-    return [r["item"] for r in rows]
+def global_top_items(counts: DataFrame, n: int) -> dict[str, list[str]]:
+    """The n most frequent items of each list column over all rows (ties by item)."""
+    totals = counts.groupBy("list_column", "item").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("list_column").orderBy(F.desc("n"), F.asc("item"))
+    rows = totals.withColumn("r", F.row_number().over(w)).where(F.col("r") <= n).collect()
+    out: dict[str, list[str]] = {c: [] for c in LIST_COLUMNS}
+    for r in sorted(rows, key=lambda r: (r["list_column"], r["r"])):
+        out[r["list_column"]].append(r["item"])
+    return out
 
 
 def clean_tracks(raw: DataFrame, artist_items: int = 3, global_items: int = 5,
@@ -74,7 +77,7 @@ def clean_tracks(raw: DataFrame, artist_items: int = 3, global_items: int = 5,
         median = exact_median(parsed, "playcount")
     counts = item_counts_by_artist(parsed)
     per_artist = top_items_per_artist(counts, artist_items)
-    fallback = {c: global_top_items(counts, c, global_items) for c in LIST_COLUMNS}
+    fallback = global_top_items(counts, global_items)
 
     filled = parsed.join(per_artist, "artist", "left")
     cols = {"playcount": F.coalesce(F.col("playcount"), F.lit(median).cast("double"))}

@@ -22,46 +22,57 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     accuracy: int = ACCURACY) -> tuple[int, list[float | None]]:
     """Linearly interpolated quantiles at position p*(n-1) over non-null values.
 
-    Returns ``(n, values)``; values are None when the column has no values.
+    Two passes: count, range and approximate brackets (p +/- a rank margin of
+    4 / accuracy, or the whole range for small inputs), then one grouped
+    count that yields the number of values below each bracket and the
+    distinct values inside it.  Returns ``(n, values)``; values are None
+    when the column has no values.
     """
     v = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranks: list[tuple[int, int]] = []
-    first = v.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    margin = 4.0 / accuracy
+    approx_p = []
+    for p in probs:
+        approx_p += [max(0.0, p - margin), min(1.0, p + margin)]
+    first = v.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                  F.percentile_approx("v", approx_p, accuracy).alias("ap")).first()
     n = int(first["n"])
     if n == 0:
         return 0, [None for _ in probs]
-    for p in probs:
-        pos = p * (n - 1)
-        ranks.append((int(math.floor(pos)), int(math.ceil(pos))))
-    err = int(math.ceil(n / accuracy)) + 1
-    approx_p = []
-    for k_lo, k_hi in ranks:
-        approx_p.append(max(0.0, (k_lo - 2 * err) / n))
-        approx_p.append(min(1.0, (k_hi + 2 * err + 1) / n))
-    approx = v.agg(F.percentile_approx("v", approx_p, accuracy).alias("q")).first()["q"]
+    big = n >= 4 * accuracy
     brackets = []
-    for i in range(len(ranks)):
-        a = approx[2 * i] if approx_p[2 * i] > 0 else first["lo"]
-        b = approx[2 * i + 1] if approx_p[2 * i + 1] < 1 else first["hi"]
+    for i in range(len(probs)):
+        a = first["ap"][2 * i] if big and approx_p[2 * i] > 0 else first["lo"]
+        b = first["ap"][2 * i + 1] if big and approx_p[2 * i + 1] < 1 else first["hi"]
         brackets.append((a, b))
-    in_any = None
-    below = []
-    for i, (a, b) in enumerate(brackets):
+    # One pass grouped by (value if inside a bracket, brackets the value lies
+    # below): every input value falls in exactly one group, and the groups
+    # are the distinct in-bracket values plus at most one per bracket set.
+    inside = None
+    for a, b in brackets:
         cond = (F.col("v") >= a) & (F.col("v") <= b)
-        in_any = cond if in_any is None else (in_any | cond)
-        below.append(F.count_if(F.col("v") < a).alias(f"b{i}"))
-    counts_below = v.agg(*below).first()
-    inside = (v.where(in_any).groupBy("v").agg(F.count("*").alias("c"))
-              .orderBy("v").collect())
-    values = [(r["v"], r["c"]) for r in inside]
+        inside = cond if inside is None else (inside | cond)
+    marks = F.filter(F.array(*[F.when(F.col("v") < a, F.lit(i)) for i, (a, _) in enumerate(brackets)]),
+                     lambda m: m.isNotNull())
+    rows = (v.select(F.when(inside, F.col("v")).alias("x"), marks.alias("marks"))
+            .where(F.col("x").isNotNull() | (F.size("marks") > 0))
+            .groupBy("x", "marks").agg(F.count("*").alias("c")).collect())
+    below = [0] * len(brackets)
+    counts: dict[float, int] = {}
+    for r in rows:
+        for m in r["marks"]:
+            below[m] += r["c"]
+        if r["x"] is not None:
+            counts[r["x"]] = counts.get(r["x"], 0) + r["c"]
+    ordered = sorted(counts.items())
     out: list[float | None] = []
-    for i, (k_lo, k_hi) in enumerate(ranks):
+    for i, p in enumerate(probs):
         a, b = brackets[i]
-        start = counts_below[f"b{i}"]
-        sel = [(x, c) for x, c in values if a <= x <= b]
+        pos = p * (n - 1)
+        k_lo, k_hi = int(math.floor(pos)), int(math.ceil(pos))
+        sel = [(x, c) for x, c in ordered if a <= x <= b]
 
         def nth(k: int) -> float:
-            acc = start
+            acc = below[i]
             for x, c in sel:
                 acc += c
                 if acc > k:
@@ -70,8 +81,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
 
         lo_val = nth(k_lo)
         hi_val = nth(k_hi) if k_hi != k_lo else lo_val
-        frac = probs[i] * (n - 1) - k_lo
-        out.append(lo_val + (hi_val - lo_val) * frac)
+        out.append(lo_val + (hi_val - lo_val) * (pos - k_lo))
     return n, out
 
 
