@@ -13,7 +13,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadence.functions.hashing import md5_prefix_u32
 from cadence.functions.lists import parse_list, split_items, strip_ws

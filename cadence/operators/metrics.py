@@ -8,7 +8,6 @@ are exploded, never rows x labels after the map-side combine.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import explore as ex
-from cadence.plans.sqlparts import distinct_items, items, num
+from cadence.plans.sqlparts import items, num
 from cadence.session import prepare
 from cadence.sources.tables import read_table
 
