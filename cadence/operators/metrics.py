@@ -157,8 +157,8 @@ def top_lists(df: DataFrame, k: int = 5, width: int = 64) -> DataFrame:
     return rows.select("run_id", ranked_labels(F.col("scores"), k).alias("labels"))
 
 
-def label_diversity(df: DataFrame, k: int = 5) -> DataFrame:
-    lists = top_lists(df, k)
+def label_diversity(df: DataFrame, k: int = 5, width: int = 64) -> DataFrame:
+    lists = top_lists(df, k, width)
     counts = lists.groupBy("run_id").agg(F.count("*").alias("lists"))
     distinct = (lists.select("run_id", F.explode("labels").alias("label")).distinct()
                 .groupBy("run_id").agg(F.count("*").alias("distinct_labels")))
@@ -167,8 +167,9 @@ def label_diversity(df: DataFrame, k: int = 5) -> DataFrame:
         (F.coalesce("distinct_labels", F.lit(0)) / (F.col("lists") * k)).alias("diversity"))
 
 
-def label_novelty(df: DataFrame, popularity: DataFrame, k: int = 5, unknown: float = 0.01) -> DataFrame:
-    lists = top_lists(df, k).withColumn("list_id", F.monotonically_increasing_id())
+def label_novelty(df: DataFrame, popularity: DataFrame, k: int = 5, unknown: float = 0.01,
+                  width: int = 64) -> DataFrame:
+    lists = top_lists(df, k, width).withColumn("list_id", F.monotonically_increasing_id())
     pop = popularity.groupBy("run_id", "label").agg(F.avg("popularity").alias("p"))
     items = lists.select("run_id", "list_id", F.explode("labels").alias("label"))
     nov = (items.join(pop, ["run_id", "label"], "left")
