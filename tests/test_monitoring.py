@@ -114,3 +114,21 @@ def test_sustained_spell_ends_at_first_failing_point(spark):
     assert len(got) == 1
     assert got[0]["points"] == 3 and got[0]["end_ts"] == start + dt.timedelta(seconds=360)
     assert got[0]["peak"] == 0.9
+
+
+def test_cooldown_continues_from_stored_state(spark):
+    rng = random.Random(3)
+    base = dt.datetime(2026, 10, 1)
+    events = sorted((rng.randint(0, 40000), i, rng.choice(["a", "b"])) for i in range(400))
+    rows = [(i, key, base + dt.timedelta(seconds=t)) for t, i, key in events]
+    cut = base + dt.timedelta(seconds=20000)
+    df = spark.createDataFrame(rows, "event_id long, trigger string, published_at timestamp")
+    first = df.where(df.published_at < cut)
+    second = df.where(df.published_at >= cut)
+    m1, state = cooldown_accept(first, "trigger", "published_at", 300, chunk_s=3600)
+    m2, _ = cooldown_accept(second, "trigger", "published_at", 300, chunk_s=3600, initial_state=state)
+    got = {r["event_id"]: r["accepted"] for r in m1.union(m2).collect()}
+    for key in ("a", "b"):
+        evs = [(t, i) for t, i, k in events if k == key]
+        want = _brute_cooldown([t for t, _ in evs], 300)
+        assert [got[i] for _, i in evs] == want, key
