@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.texts import let, read, words
+from cadence.llm.texts import BLANKS, let, read, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -69,21 +69,27 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
             let(let(entries, starts), total))
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(tokens) - window),
-                         lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(window)]))
+    def widen(values: Column, by: int) -> Column:
+        return let(values, lambda v: F.transform(v, lambda x, i: F.xxhash64(x, F.get(v, i + by))))
+
+    hashes, width = tokens, 1
+    while width < window:  # the hash of 2n words from those of its two overlapping parts
+        by = min(width, window - width)
+        hashes, width = widen(hashes, by), width + by
+    hashes = F.slice(hashes, 1, F.greatest(F.size(tokens) - window + 1, F.lit(0)))
     return F.when(F.size(tokens) < window, F.lit(0)).otherwise(let(hashes, covered))
 
 
 def measure(text: Column) -> Column:
     """All counts of a text that the rules use, as one struct of longs."""
     value = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(value, "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
+    lines = F.filter(F.split(value, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
 
     def counts(w: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            (F.char_length(value) - F.char_length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            F.regexp_count(value, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
             F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
             let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (
