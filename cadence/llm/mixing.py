@@ -26,7 +26,8 @@ from cadence.llm.texts import read, settle, word_count
 
 GOLDEN = 0.6180339887498949
 WEIGHTS = (5.0, 2.0, 1.0)
-BUCKETS = 65536
+BUCKETS = 2048
+SLOT_RUN = 65536
 CELL = 1024
 
 
@@ -90,7 +91,7 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     stretches = ends.where("slots > 0").select("source_key", "lo", "hi", F.explode(F.sequence(
         F.floor(F.col("lo") / CELL), F.floor((F.col("hi") - 1) / CELL))).alias("cell"))
     owned = (points.join(stretches, "cell").where("lo <= point and point < hi").select("slot", "source_key"))
-    return running_total(owned, F.floor(F.col("slot") / BUCKETS), [F.col("slot")], F.lit(1), "rank")
+    return running_total(owned, F.floor(F.col("slot") / SLOT_RUN), [F.col("slot")], F.lit(1), "rank")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5, most_repeats: float = 2.0,
