@@ -29,7 +29,7 @@ from cadence.llm.texts import read, settle
 
 SEQUENCE = 2048
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _known: dict[str, dict[str, bytes]] = {}
 
@@ -37,8 +37,8 @@ _known: dict[str, dict[str, bytes]] = {}
 class WordEncoder:
     """Encode texts word by word, remembering each word's ids.
 
-    It fits tokenizers that never merge across a space or line feed and drop both, so a
-    text's ids are those of its words in order.
+    It fits tokenizers that fold case, split letters and digits from punctuation, and drop white
+    space, so a text's ids are those of its words in order.
     """
 
     def __init__(self, path: str):
@@ -48,17 +48,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known = _known.setdefault(path, {"": b""})
 
+    @staticmethod
+    def core(word: str) -> str:
+        """A word without the punctuation after its last letter or digit, in lower case if it is ASCII.
+
+        The tokenizer starts a new token at such punctuation and folds case, so far fewer cores than words
+        are new.
+        """
+        core = word.rstrip(".,!?;:%$#*&")
+        if not core or not core[-1].lower()[-1].isalnum():
+            core = word
+        return core.lower() if core.isascii() else core
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self.known[""] = b""
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
+        new = set(chain.from_iterable(split)).difference(self.known)
+        cut = {word: self.core(word) for word in new}
+        missing = list({part for word, core in cut.items() for part in (core, word[len(core):])}.difference(self.known))
+        for i in range(0, len(missing), 20_000):
+            part = missing[i:i + 20_000]
             for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.known[word] = np.array(e.ids, "<u4").tobytes()
+        self.known.update({word: self.known[core] + self.known[word[len(core):]] for word, core in cut.items()})
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
