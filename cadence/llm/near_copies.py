@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,10 @@ from cadence.llm.hashes import constants, mixed, parts, shingle_hashes
 from cadence.llm.texts import read, settle
 
 TREES, DEPTH = 12, 4
-#: Documents that a node may hold without branching further.
-SMALL = 12
+#: Documents and shingles that a node may hold without branching further.
+SMALL, LIGHT = 3000, 2_000_000
+#: Levels at which documents of nodes that are still too large choose two tokens.
+FORKS = (1, 4, 7, 10)
 #: Share of equal minwise shingles below which a pair is not worth a full comparison.
 SKETCH_SHARE = 0.45
 
@@ -72,30 +75,62 @@ def signatures(docs: DataFrame, functions: int = TREES * DEPTH) -> DataFrame:
 
 
 def branch(classes: DataFrame, trees: int = TREES, depth: int = DEPTH, small: int = SMALL) -> DataFrame:
-    """The leaves of all trees with two or more documents: node, size, smallest, doc_id."""
-    def token(level: int) -> Column:
-        return F.get("least", F.col("tree") * depth + level)
+    """The leaves of all trees with two or more documents: node, size, smallest, doc_id.
 
+    A tree has ``depth`` hash functions of its own.  Where a node is still too large it goes on with those of
+    the next trees.  At some levels documents choose two tokens and go both ways, so that a deep tree still
+    brings the pairs of a large group together.  Documents that agree on all functions are ``merged``: they
+    are so alike that a comparison with the smallest one is enough.
+    """
+    functions = trees * depth
     rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    rows = rows.select("doc_id", F.xxhash64("tree", token(0)).alias("node"),
-                       *[token(level).alias(f"t{level}") for level in range(1, depth)])
+    rows = rows.select("doc_id", "tree", "n", F.xxhash64("tree", F.get("least", F.col("tree") * depth)).alias("node"))
     leaves = []
-    for level in range(1, depth + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("smallest")).where("size > 1")
+    for level in range(1, functions + 1):
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.sum("n").alias("weight"),
+                                         F.min("doc_id").alias("smallest")).where("size > 1")
         rows = settle(rows.join(sizes, "node"))
-        ends = F.lit(True) if level == depth else F.col("size") <= small
-        leaves.append(rows.where(ends).select("node", "size", "smallest", "doc_id"))
+        merged = level == functions
+        ends = F.lit(True) if merged else (F.col("size") <= small) & (F.col("weight") <= LIGHT)
+        leaves.append(rows.where(ends).select("node", "size", "smallest", "doc_id", F.lit(merged).alias("merged")))
         rows = rows.where(~ends)
-        if level == depth or rows.isEmpty():
+        if merged or rows.isEmpty():
             break
-        rows = rows.select("doc_id", F.xxhash64("node", f"t{level}").alias("node"),
-                           *[f"t{k}" for k in range(level + 1, depth)])
+        ways = F.array(*[F.lit(w) for w in ((0, functions // 2) if level in FORKS else (0,))])
+        rows = rows.drop("n").join(classes, "doc_id").withColumn("way", F.explode(ways))
+        token = F.get("least", (F.col("tree") * depth + level + F.col("way")) % functions)
+        rows = rows.select("doc_id", "tree", "n", F.xxhash64("node", "way", token).alias("node"))
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionAll(more)
     return out
 
 
+def compare_all(percent: int):
+    """Compare all documents of a node that are in different components; returns the links that join some."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
+        sizes = np.array([len(s) for s in sets])
+        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        having = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+        counts = np.bincount(shingle)
+        firsts = np.cumsum(counts) - counts
+        part, ends = rows.component.to_numpy().copy(), np.cumsum(sizes)
+        ids, links = rows.doc_id.to_numpy(), []
+        for i in range(1, len(sets)):
+            own = shingle[ends[i] - sizes[i]:ends[i]]
+            n = counts[own]
+            common = np.bincount(having[np.arange(n.sum()) + np.repeat(firsts[own] - np.cumsum(n) + n, n)], minlength=len(sets))[:i]
+            for j in np.flatnonzero((part[:i] != part[i]) & (100 * common >= percent * (sizes[i] + sizes[:i] - common))):
+                if part[i] != part[j]:
+                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    part[part == part[i]] = part[j]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return run
+
+
 def confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have ``100 * common >= percent * union``."""
     def of(df: DataFrame, side: str) -> DataFrame:
@@ -157,7 +192,7 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     signed = settle(signatures(docs, trees * depth))
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("least").alias("least")))
-    leaves = settle(branch(classes.select("doc_id", "least"), trees, depth, small))
+    leaves = settle(branch(classes.select("doc_id", "n", "least"), trees, depth, small))
     ids = leaves.select("doc_id").distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +208,14 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     first = leaves.where("doc_id != smallest").select(F.col("smallest").alias("a"), F.col("doc_id").alias("b"))
     links = settle(confirm(first, sketches, sets, percent))
     found = components(links)
-    placed = leaves.join(found, "doc_id", "left").select("node", "smallest", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    # In a node, all documents outside the component of its smallest one are compared with those of other components.
-    heads = placed.where("doc_id = smallest").select("node", F.col("component").alias("main"))
-    left = placed.join(heads, "node").where("component != main").select("node", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    rest = left.join(placed.select("node", "doc_id", "component", "smallest"), "node").where("cx != component and doc_id != smallest")
-    rest = rest.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-    more = settle(confirm(rest, sketches, sets, percent))
+    placed = leaves.join(found, "doc_id", "left").select("node", "smallest", "merged", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    # The smallest document has met all others of its node.  The rest meet where they are in several components;
+    # nodes of different trees with the same documents count once.
+    placed = placed.where("doc_id != smallest and not merged")
+    nodes = (placed.groupBy("node").agg(F.count_distinct("component").alias("kinds"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+             .where("kinds > 1").groupBy("members").agg(F.min("node").alias("node")))
+    rest = placed.join(nodes.select("node"), "node").join(sets, "doc_id").select("node", "doc_id", "component", "shingles")
+    more = settle(rest.groupBy("node").applyInPandas(compare_all(percent), links.schema))
     if not more.isEmpty():
         found = components(links.unionAll(more))
 
