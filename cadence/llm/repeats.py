@@ -29,6 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cadence.llm.hashes import mixed, parts, prefix_sums, stretch_hashes, text_bytes
 from cadence.llm.texts import read, settle
@@ -183,7 +184,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, buck
     keyed = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[doc_id], value).alias("key"), value.alias("text"))
     ranges = repeated_ranges(keyed.select("key", "text"), length, gram, bucket, crowd)
     ranges = ranges.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
-    kind = docs.schema[doc_id].dataType.simpleString()
+    schema = StructType([StructField("doc_id", docs.schema[doc_id].dataType), *StructType.fromDDL(
+        "n_bytes long, spans array<struct<start:long,end:long>>, kept binary").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 1):
@@ -206,7 +208,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, buck
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
     return (keyed.join(ranges, "key", "left").select("doc_id", "text", "ranges")
-            .mapInArrow(cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"))
+            .mapInArrow(cut, schema))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
