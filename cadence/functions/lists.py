@@ -24,10 +24,10 @@ def split_items(c) -> Column:
 
 
 def parse_list(c) -> Column:
-    """Text or array to an array of trimmed non-empty items; null gives [].
+    """Comma-separated text to an array of trimmed non-empty items; null gives [].
 
-    Order and repeats are kept.  Array input is trimmed item by item; any
-    other scalar becomes its string form and is split like text.
+    Order and repeats are kept, and other scalars are split in their string
+    form.  Array columns go through ``parse_array``.
     """
     return F.coalesce(split_items(_col(c).cast("string")), F.array().cast("array<string>"))
 

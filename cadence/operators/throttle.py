@@ -5,7 +5,8 @@ Acceptance is sequential, so a hot key must not be scanned in one task.
 Events are cut into fixed time chunks per key:
 
 1. per (key, chunk), the entering state can only change which of the events
-   in the chunk's first ``cooldown`` seconds is accepted first; for each such
+   in the chunk's first ``cooldown`` seconds (or up to that long after a
+   stored state that lies in the chunk) is accepted first; for each such
    choice the chain of accepted events and its last time follow from a
    next-acceptable pointer (one sorted search).  Choices with the same
    outcome collapse, leaving a few (threshold, exit time) pieces;
@@ -44,7 +45,9 @@ def _pieces(gap: int):
         exit_t = np.empty(n, np.int64)
         for i in range(n - 1, -1, -1):
             exit_t[i] = t[i] if nxt[i] >= n else exit_t[nxt[i]]
-        start = int(pdf["chunk_start"].iloc[0])
+        start, known = int(pdf["chunk_start"].iloc[0]), pdf["init_last"].iloc[0]
+        if not pd.isna(known):  # a stored state may lie inside the chunk
+            start = max(start, int(known))
         m = int(np.searchsorted(t, start + gap, side="left"))
         last = min(m, n - 1)
         rows = []
@@ -56,7 +59,8 @@ def _pieces(gap: int):
                 rows.append([int(t[c - 1]) if c > 0 else None, int(t[c]), int(exit_t[c])])
         return pd.DataFrame({"key": pdf["key"].iloc[0], "chunk": pdf["chunk"].iloc[0],
                              "x_lo": [r[0] for r in rows], "x_hi": [r[1] for r in rows],
-                             "exit_t": [r[2] for r in rows], "first_t": int(t[0])})
+                             "exit_t": [r[2] for r in rows], "first_t": int(t[0]),
+                             "init_last": pd.array([None if pd.isna(known) else int(known)] * len(rows), dtype="Int64")})
     return run
 
 
@@ -114,13 +118,13 @@ def cooldown_accept(events: DataFrame, key: str, ts: str, cooldown_s: int = 300,
     base = events.select("event_id", F.col(key).alias("key"), F.unix_micros(ts).alias("t"))
     base = base.withColumns({"chunk": F.floor(F.col("t") / chunk_us).cast("long")}).withColumn(
         "chunk_start", F.col("chunk") * chunk_us)
-    pieces = base.groupBy("key", "chunk").applyInPandas(
-        _pieces(gap), "key string, chunk long, x_lo long, x_hi long, exit_t long, first_t long")
     if initial_state is not None:
         init = initial_state.select(F.col(key).alias("key"), F.unix_micros("last_accepted").alias("init_last"))
-        pieces = pieces.join(init, "key", "left")
+        entries = base.join(init, "key", "left")
     else:
-        pieces = pieces.withColumn("init_last", F.lit(None).cast("long"))
+        entries = base.withColumn("init_last", F.lit(None).cast("long"))
+    pieces = entries.groupBy("key", "chunk").applyInPandas(
+        _pieces(gap), "key string, chunk long, x_lo long, x_hi long, exit_t long, first_t long, init_last long")
     entering = pieces.groupBy("key").applyInPandas(_stitch(gap), "key string, chunk long, last_in long")
     marked = (base.join(entering, ["key", "chunk"]).groupBy("key", "chunk")
               .applyInPandas(_mark(gap), "event_id long, accepted boolean"))

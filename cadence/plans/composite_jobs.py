@@ -66,7 +66,7 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str, drift_threshold: flo
     """One monitoring run per model: baselines, data and prediction drift, alerts and the decision.
 
     Data drift is the summed anomaly severity of the model's latest serving
-    snapshot; prediction drift is the KS distance of its latest served day to
+    snapshot with readable anomalies, 0 if it has none; prediction drift is the KS distance of its latest served day to
     its first week.  Drift checks are skipped when a baseline is missing.  A
     retrain is requested when drift is past its threshold and no trigger was
     accepted within the cooldown before the model's latest gauge.  Gauges are
@@ -79,15 +79,14 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str, drift_threshold: flo
     events = read_table(spark, data_dir, "build_events").dropDuplicates(["event_id"])
 
     baseline = sn.missing_baseline(snaps, log_df).groupBy("model").agg(F.max("skip_drift").alias("skip_drift"))
-    scored = sn.anomaly_drift_score(snaps).join(
-        snaps.select("snapshot_id", "ts"), "snapshot_id").where(F.col("data_type") == "serving")
-    latest_serving = scored.groupBy("model").agg(
-        F.max_by(F.struct("total_score", "snapshot_id"), F.struct("ts", "snapshot_id")).alias("s"))
-    data_drift = latest_serving.select("model", F.col("s.total_score").cast("double").alias("data_drift"))
+    newest = sn.latest_serving(snaps)
+    totals = sn.anomaly_drift_score(newest).select("snapshot_id", "total_score").distinct()
+    data_drift = newest.join(totals, "snapshot_id", "left").select(
+        "model", F.coalesce("total_score", F.lit(0)).cast("double").alias("data_drift"))
     reqs = sv.parse_requests(sv.unique_requests(log_df))
     scores = reqs.where(F.col("_ok") & ~F.col("is_error")).select(
         "model", "ts", F.explode("_preds.score").alias("score")).where(F.col("score").isNotNull())
-    ks = dr.ks_by_day(scores)
+    ks = dr.ks_by_day(scores, start=log_df.agg(F.min("ts")).first()[0])
     pred = ks.groupBy("model").agg(F.max_by("statistic", "date").alias("prediction_drift"))
     alerts = al.sustained_alerts(points).groupBy("model").agg(F.count("*").alias("sustained_alerts"))
     last_gauge = points.groupBy("model").agg(F.max("ts").alias("as_of"))

@@ -58,11 +58,15 @@ def _metrics_sink(spark: SparkSession, gauges: DataFrame, name: str) -> str:
 def ingest_request_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """One clean row per request; unparseable requests are quarantined.
 
-    The table is written partitioned by model and date as a new version, so a
-    rerun replaces earlier output instead of adding to it.
+    The table is written partitioned by model and date as a new version.  Dates
+    of the input replace those stored before; other stored dates stay.
     """
     good, bad = sv.clean_requests(_read(spark, data_dir, "request_log"))
-    root = out_root or output_root(spark, "requests")
+    root = out_root or _store_root(spark, "requests", data_dir)
+    previous = latest_version(spark, root + "/table")
+    if previous:
+        stored = spark.read.parquet(previous)
+        good = good.unionByName(stored.join(good.select("date").distinct(), "date", "left_anti").select(*good.columns))
     # Rebalance by the partition columns: adaptive execution splits a hot
     # (model, date) into several writers and merges small ones.
     path = _write_version(good.hint("rebalance", "model", "date"), root + "/table", partition_by=["model", "date"])
@@ -148,7 +152,9 @@ def validate_serving_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     anomalies = dr.instance_anomalies(_read(spark, data_dir, "request_log"))
     path = _write_version(anomalies, output_root(spark, "serving_anomalies"))
     written = spark.read.parquet(path)
-    gauges = written.groupBy("model", "date").agg(F.lit(1.0).alias("value")).select(
+    days = _read(spark, data_dir, "request_log").select("model", F.to_date("ts").alias("date")).distinct()
+    found = written.select("model", "date", F.lit(1.0).alias("value")).distinct()
+    gauges = days.join(found, ["model", "date"], "left").fillna(0.0, ["value"]).select(
         "model", F.lit("schema_drift").alias("metric"), F.col("date").cast("timestamp").alias("ts"), "value")
     _metrics_sink(spark, gauges, "schema_drift")
     return written
@@ -160,16 +166,17 @@ def train_serving_feature_drift(spark: SparkSession, data_dir: str, threshold: f
     train = cleaned_catalogue(spark, data_dir).select("artist", "playcount")
     good, _ = sv.clean_requests(_read(spark, data_dir, "request_log"))
     serving = good.select("model", "date", "artist", "playcount").cache()
-    out = dr.playcount_js(train, serving).unionByName(dr.artist_linf(train, serving.where(F.col("artist").isNotNull())))
+    out = dr.playcount_js(train, serving).unionByName(dr.artist_linf(train, serving))
     return out.select("model", "date", "feature", "score", (F.col("score") > threshold).alias("drift"))
 
 
 def prediction_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and day after the first week: KS distance of served scores to that week."""
-    reqs = sv.parse_requests(sv.unique_requests(_read(spark, data_dir, "request_log")))
+    requests = _read(spark, data_dir, "request_log")
+    reqs = sv.parse_requests(sv.unique_requests(requests))
     scores = reqs.where(F.col("_ok") & ~F.col("is_error")).select(
         "model", "ts", F.explode("_preds.score").alias("score")).where(F.col("score").isNotNull())
-    return dr.ks_by_day(scores)
+    return dr.ks_by_day(scores, start=requests.agg(F.min("ts")).first()[0])
 
 
 # ------------------------------------------------------------------ gauges
@@ -321,7 +328,11 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str, store_root: str | Non
     else:
         merged = fresh
     path = _write_version(merged, root + "/daily")
-    _write_version(snaps, root + "/history")
+    history = f"{root}/history"
+    added = snaps
+    if latest_version(spark, history):
+        added = snaps.join(spark.read.parquet(f"{history}/v=*").select("snapshot_id"), "snapshot_id", "left_anti")
+    _write_version(added.select(*snaps.columns), history)
     return spark.read.parquet(path)
 
 
@@ -404,9 +415,9 @@ def ingest_chart_catalogue(spark: SparkSession, data_dir: str, out_root: str | N
     root = out_root or output_root(spark, "chart_catalogue")
     path = _write_version(rows, root + "/table")
     _write_version(quarantine, root + "/quarantine")
-    dropped_rows = dropped.collect()
-    log.info("ingest_chart_catalogue: %d crawls dropped as incomplete: %s", len(dropped_rows),
-             [r["crawl_id"] for r in dropped_rows[:20]])
+    report = _write_version(dropped, root + "/dropped_crawls")
+    log.info("ingest_chart_catalogue: %d crawls dropped as incomplete, listed in %s",
+             spark.read.parquet(report).count(), report)
     return spark.read.parquet(path)
 
 

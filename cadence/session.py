@@ -9,9 +9,7 @@ the library pick a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,20 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="cadence-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
-
-
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, never-used path under the shared folder for one written result."""
-    root = shared_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/cadence/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path

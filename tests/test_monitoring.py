@@ -37,8 +37,6 @@ CASES = [
     ("train_serving_feature_drift", jobs.TRAIN_SERVING_FEATURE_DRIFT_SQL),
 ]
 
-SMOKE: list[str] = []
-
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -47,13 +45,6 @@ def test_matches_sql(spark, request, name, sql, which):
     assert_same(getattr(jobs, name)(spark, data_dir), data_dir, sql)
 
 
-@pytest.mark.parametrize("name", SMOKE)
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_runs(spark, request, name, which):
-    df = getattr(jobs, name)(spark, request.getfixturevalue(which))
-    df.collect()
-
-
 def _brute_cooldown(times, gap):
     last, out = None, []
     for t in times:
@@ -132,3 +123,49 @@ def test_cooldown_continues_from_stored_state(spark):
         evs = [(t, i) for t, i, k in events if k == key]
         want = _brute_cooldown([t for t, _ in evs], 300)
         assert [got[i] for _, i in evs] == want, key
+
+
+def test_cooldown_continues_from_a_state_inside_the_day(spark):
+    day = dt.datetime(2026, 10, 1)
+    times = [day.replace(hour=12, minute=1), day.replace(hour=23, minute=59), day + dt.timedelta(days=1, minutes=1)]
+    events = spark.createDataFrame([(i, "t", t) for i, t in enumerate(times)], "event_id long, trigger string, published_at timestamp")
+    state = spark.createDataFrame([("t", day.replace(hour=11, minute=58))], "trigger string, last_accepted timestamp")
+    marked, _ = cooldown_accept(events, "trigger", "published_at", 300, initial_state=state)
+    assert {r["event_id"]: r["accepted"] for r in marked.collect()} == {0: False, 1: True, 2: False}
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_cooldown_in_two_runs_matches_sequential_scan(spark, seed):
+    rng = random.Random(seed)
+    base = dt.datetime(2026, 10, 1)
+    secs = sorted(rng.sample(range(3 * 86400), 400))
+    cut = rng.randint(1, 399)
+    frame = lambda part: spark.createDataFrame(
+        [(s, "t", base + dt.timedelta(seconds=s)) for s in part], "event_id long, trigger string, published_at timestamp")
+    first, state = cooldown_accept(frame(secs[:cut]), "trigger", "published_at", 3000)
+    second, _ = cooldown_accept(frame(secs[cut:]), "trigger", "published_at", 3000, initial_state=state)
+    got = {r["event_id"]: r["accepted"] for r in first.unionAll(second).collect()}
+    assert [got[s] for s in secs] == _brute_cooldown(secs, 3000)
+
+
+def test_newest_clean_snapshot_means_no_drift(spark):
+    from cadence.operators.snapshots import latest_serving
+
+    day = dt.datetime(2026, 10, 1)
+    bad = '[{"feature": "playcount", "kind": "WRONG_TYPE", "severity": "ERROR"}]'
+    rows = [(1, "m", "serving", day, bad), (2, "m", "serving", day + dt.timedelta(days=1), "[]"),
+            (3, "m", "serving", day + dt.timedelta(days=2), None), (4, "m", "train", day + dt.timedelta(days=3), bad)]
+    snaps = spark.createDataFrame(rows, "snapshot_id long, model string, data_type string, ts timestamp, anomalies string")
+    assert [r["snapshot_id"] for r in latest_serving(snaps).collect()] == [2]
+
+
+def test_requests_of_other_dates_stay_in_the_table(spark, small_dir, tmp_path):
+    log = spark.read.parquet(f"{small_dir}/request_log.parquet")
+    day = "DATE'2026-10-05'"
+    log.where(f"to_date(ts) < {day}").write.parquet(str(tmp_path / "a/request_log.parquet"))
+    log.where(f"to_date(ts) >= {day}").write.parquet(str(tmp_path / "b/request_log.parquet"))
+    root = str(tmp_path / "out")
+    n = jobs.ingest_request_log(spark, small_dir, str(tmp_path / "whole")).count()
+    for part in ("a", "b", "b"):
+        table = jobs.ingest_request_log(spark, str(tmp_path / part), root)
+    assert table.count() == n and table.select("request_id").distinct().count() == n
