@@ -34,7 +34,7 @@ from cadence.llm.hashes import constants, mixed, parts, word_hashes
 from cadence.llm.texts import read, settle
 from cadence.llm.trie import SUCCESSOR_BITS, EliasFano, Level, quantise, restore
 
-ORDER, WEIGHT = 3, 100.0
+ORDER, WEIGHT = 2, 100.0
 #: Tokens in a chunk, n-grams in a shard, and occurrences of a word from which its successors are spread.
 CHUNK, SHARD, COMMON = 1_500_000, 3_000_000, 1_000_000
 END, ANY = constants(2, 9)
