@@ -37,7 +37,7 @@ from cadence.llm.trie import SUCCESSOR_BITS, EliasFano, Level, quantise, restore
 ORDER, WEIGHT = 2, 100.0
 #: Tokens in a chunk, n-grams in a shard, and occurrences of a word from which its successors are spread.
 CHUNK, SHARD, COMMON = 1_500_000, 3_000_000, 1_000_000
-END, ANY = constants(2, 9)
+END = constants(1, 9)[0]
 MIX = constants(16, 10)
 
 
@@ -94,7 +94,7 @@ class Chunk:
         return [np.zeros(len(self.words), np.uint64), self.words, counts, mixed(self.words) % np.uint64(shards)]
 
     def ngrams(self, counts: np.ndarray, order: int, shards: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """As ``vocabulary``, for all orders from 2 on; and per order, where each token's n-gram and context are.
+        """As ``vocabulary``, for all orders from 2 on; and per order, where each token's n-gram is.
 
         ``counts`` has how often each word of the chunk occurs in training.
         """
@@ -108,14 +108,13 @@ class Chunk:
             k = n - 1
             earlier = np.where(place >= k, np.r_[np.zeros(k, np.uint64), words[:-k]][:len(words)], END)
             context = context + earlier * MIX[k]
-            for successor in (words, np.full(len(words), ANY)):
-                key = mixed(mixed(context + MIX[0] * np.uint64(n)) + successor)
-                _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-                held = mixed(context[first] + MIX[0] * np.uint64(n))
-                home = mixed(held + successor[first] % spread[first]) % np.uint64(shards)
-                sent.append([held, successor[first], np.bincount(inverse, self.training, len(first)).astype(np.uint32), home])
-                where.append(inverse + at)
-                at += len(first)
+            key = mixed(mixed(context + MIX[0] * np.uint64(n)) + words)
+            _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
+            held = mixed(context[first] + MIX[0] * np.uint64(n))
+            home = mixed(held + words[first] % spread[first]) % np.uint64(shards)
+            sent.append([held, words[first], np.bincount(inverse, self.training, len(first)).astype(np.uint32), home])
+            where.append(inverse + at)
+            at += len(first)
         return [np.concatenate(x) for x in zip(*sent, strict=True)], where
 
 
@@ -215,13 +214,14 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, weight: float =
 
     def ask_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, *data, found in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for _, number, *data, found in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 chunk = Chunk(*data)
                 counts = values(chunk.vocabulary(shards), found, np.uint64)
                 yield send(number, chunk.ngrams(counts.astype(np.int64), order, many)[0])
 
     known = chunks.join(together(words, "word_counts"), "chunk")
-    ngrams = known.select(*columns, "word_counts").mapInArrow(ask_ngrams, SENT).groupBy("shard").applyInPandas(answer(False), ANSWERED)
+    # Both uses read the same columns, so Spark moves the chunks once.
+    ngrams = known.select("ids", *columns, "word_counts").mapInArrow(ask_ngrams, SENT).groupBy("shard").applyInPandas(answer(False), ANSWERED)
     known = known.join(together(ngrams, "ngram_counts"), "chunk")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,9 +235,13 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, weight: float =
                 p = np.where(counts > 0, counts - discount, max(discount * vocabulary, 1)) / max(training, 1)
                 sent, where = chunk.ngrams(by_word, order, many)
                 seen = restore(values(sent, more, np.uint16))
-                for ngram, context in zip(where[::2], where[1::2], strict=True):
-                    p = (seen[ngram] + weight * p) / (seen[context] + weight)
                 starts = np.cumsum(chunk.sizes) - chunk.sizes
+                before, texts = counts, by_word[np.searchsorted(chunk.words, END)]
+                for ngram in where:
+                    context = np.r_[0, before[:-1]]  # a context is the n-gram that ends one token earlier,
+                    context[starts] = texts  # and at the start of a text the end of any other
+                    before = seen[ngram]
+                    p = (before + weight * p) / (context + weight)
                 per = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), base, np.log10(p))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row].values, pa.array(chunk.held == 1), pa.array(chunk.sizes), pa.array(per[0]),
