@@ -37,6 +37,14 @@ def apply_label_ids(clean: DataFrame, vocabulary: DataFrame,
     return out.select("track_id", label_ids.alias("label_ids"), F.size(label_ids).alias("num_labels"))
 
 
+def decode_label_ids(encoded: DataFrame, vocabulary: DataFrame, ids: str, out: str) -> DataFrame:
+    """Add the labels behind the ids of each track, in id order."""
+    items = encoded.select("track_id", F.explode(ids).alias("label_id")).join(vocabulary.select("label_id", "label"), "label_id")
+    labels = items.groupBy("track_id").agg(F.transform(
+        F.array_sort(F.collect_set(F.struct("label_id", "label"))), lambda x: x["label"]).alias(out))
+    return encoded.join(labels, "track_id", "left").withColumn(out, F.coalesce(out, F.array().cast("array<string>")))
+
+
 # ---------------------------------------------------------------- TF-IDF
 
 def term_counts(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -178,3 +178,18 @@ def split_tracks(clean: DataFrame, seed: int = 42, test_share: float = 0.2,
     val_cut = test_share + (1 - test_share) * validation_share
     return clean.select("track_id", F.when(u < test_share, "test")
                         .when(u < val_cut, "validation").otherwise("train").alias("split"))
+
+
+def merge_versions(clean: DataFrame) -> DataFrame:
+    """Tracks whose name and artist agree but for case and white space, as one row per song."""
+    def plain(c: str):
+        return F.btrim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
+
+    def items(c: str):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
+
+    songs = clean.groupBy(plain("name").alias("_name"), plain("artist").alias("_artist")).agg(
+        F.min(F.struct("track_id", "name", "artist")).alias("first"), F.array_sort(F.collect_set("track_id")).alias("track_ids"),
+        F.max("playcount").cast("double").alias("playcount"), items("tags"), items("similar_tracks"))
+    return songs.select(F.col("first.track_id").alias("song_id"), "first.name", "first.artist", "track_ids", "playcount",
+                        "tags", "similar_tracks")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.numeric import parse_number
 from cadence.functions.payloads import CHART_PAGE, SIMILAR, TOP_TAGS, has_key, is_json
 
 
@@ -105,3 +106,22 @@ def decode_build_events(events: DataFrame) -> DataFrame:
     return ev.select("event_id", "message_id", "trigger", "published_at",
                      F.when(valid, reason).alias("reason"), F.when(valid, model).alias("model"),
                      F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def playcount_growth(catalogue: DataFrame, pages: DataFrame) -> DataFrame:
+    """First and latest playcount of each song (exact name and artist) and the plays gained per day.
+
+    A song is seen in every catalogue row and in every usable chart page, retries and
+    incomplete crawls included.
+    """
+    charts = parse_pages(pages).where("usable").select("fetched_at", F.explode("_b.tracks.track").alias("t"))
+    seen = catalogue.select("name", "artist", F.col("ingested_at").alias("at"), parse_number("playcount").alias("n")).unionAll(
+        charts.select("t.name", "t.artist.name", "fetched_at", parse_number("t.playcount")))
+    seen = seen.where("name IS NOT NULL AND artist IS NOT NULL AND n >= 0").distinct()
+    by_song = seen.groupBy("name", "artist").agg(
+        F.count("*").alias("observations"), F.min(F.struct("at", (-F.col("n")).alias("minus"))).alias("a"), F.max(F.struct("at", "n")).alias("z"))
+    first, last = -F.col("a.minus"), F.col("z.n")
+    days = (F.unix_micros("z.at") - F.unix_micros("a.at")) / 86_400_000_000
+    return by_song.select("name", "artist", "observations", F.col("a.at").alias("first_at"), first.alias("first_playcount"),
+                          F.col("z.at").alias("latest_at"), last.alias("playcount"),
+                          F.when(days > 0, (last - first) / days).alias("plays_per_day"))

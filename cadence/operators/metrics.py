@@ -133,6 +133,15 @@ def prf_at_k(rows: DataFrame, k: int = 5) -> DataFrame:
                       F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(0.0).alias("f1"))
 
 
+def score_errors(rows: DataFrame, width: int = 64) -> DataFrame:
+    """Mean squared and mean absolute difference of scores and 0/1 labels, over all rows and labels."""
+    gaps = F.zip_with("y", "s", lambda y, s: F.abs(y - s))
+    total = lambda f: F.aggregate(gaps, F.lit(0.0), f)
+    return rows.groupBy("run_id").agg(
+        F.count("*").alias("rows"), (F.sum(total(lambda a, g: a + g * g)) / (width * F.count("*"))).alias("mse"),
+        (F.sum(total(lambda a, g: a + g)) / (width * F.count("*"))).alias("mae"))
+
+
 def exact_match_accuracy(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     match = F.forall(F.zip_with("y", "s", lambda y, p: (p > threshold).cast("double") == y), lambda b: b)
     return rows.groupBy("run_id").agg(F.count("*").alias("rows"),

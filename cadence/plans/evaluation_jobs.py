@@ -50,6 +50,21 @@ def prf_at_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return mt.prf_at_k(_rows(spark, data_dir), k)
 
 
+def score_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, mean squared and mean absolute error of scores against true labels."""
+    return mt.score_errors(_rows(spark, data_dir))
+
+
+SCORE_ERRORS_SQL = """
+SELECT run_id, count(DISTINCT rid) AS rows, avg((y - s) * (y - s)) AS mse, avg(abs(y - s)) AS mae FROM (
+  SELECT run_id, rid, CAST(scores[i + 1] AS DOUBLE) AS s, CAST(list_contains(truth, i) AS INT) AS y
+  FROM (SELECT *, row_number() OVER () AS rid FROM test_scores
+        WHERE truth IS NOT NULL AND len(scores) = 64
+          AND len(list_filter(scores, lambda x: x IS NULL OR isnan(x))) = 0), range(64) r(i))
+GROUP BY run_id
+"""
+
+
 def exact_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, share of rows whose thresholded scores equal the truth everywhere."""
     return mt.exact_match_accuracy(_rows(spark, data_dir))

@@ -268,6 +268,19 @@ NAME_ARTIST_TFIDF_SQL = (_CLEAN + _distinct_tfidf_sql("artist", None) + "UNION A
 CATEGORY_COLUMNS = ["tag_count_category", "similar_tracks_category"]
 
 
+def tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned track's tags as ids of a sorted vocabulary, and the tags decoded from the ids."""
+    clean = cleaned_catalogue(spark, data_dir)
+    vocabulary = enc.fit_label_vocabulary(clean, "tags").select("label_id", "label").cache()
+    ids = enc.apply_label_ids(clean, vocabulary, "tags").select("track_id", F.col("label_ids").alias("tag_ids"))
+    return enc.decode_label_ids(ids, vocabulary, "tag_ids", "decoded_tags")
+
+
+def merge_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per song, near copies with other case or spacing merged under the smallest track id."""
+    return ft.merge_versions(cleaned_catalogue(spark, data_dir))
+
+
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot levels of the two size categories, null as the level 'missing'."""
     cats = ft.track_list_features(cleaned_catalogue(spark, data_dir))

@@ -239,6 +239,34 @@ FROM p GROUP BY ALL
 
 # ------------------------------------------------------------------ traffic
 
+def measure_online_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and day, the share of judged recommendations that were played, also kept as accuracy gauges."""
+    served = sv.served_recommendations(_read(spark, data_dir, "request_log"))
+    accuracy = sv.online_accuracy(served, _read(spark, data_dir, "play_outcomes"))
+    written = spark.read.parquet(_write_version(accuracy, output_root(spark, "online_accuracy")))
+    _metrics_sink(spark, written.where("judged > 0").select(
+        "model", F.lit("accuracy").alias("metric"), F.col("date").alias("ts"), F.col("accuracy").alias("value")), "online_accuracy")
+    return written
+
+
+MEASURE_ONLINE_ACCURACY_SQL = """
+WITH r AS (SELECT DISTINCT request_id, model, CAST(ts AS DATE) AS date, response FROM request_log
+           WHERE json_valid(response) AND NOT json_exists(response, '$.error')),
+s AS (SELECT request_id, model, date, unnest(range(1, CAST(json_array_length(response, '$.predictions') AS BIGINT) + 1)) AS rank FROM r),
+o AS (SELECT request_id, rank, arg_max(word = 'played', (ts, word = 'played')) AS played
+      FROM (SELECT request_id, rank, ts, lower(trim(outcome)) AS word FROM play_outcomes)
+      WHERE word IN ('played', 'skipped') GROUP BY ALL)
+SELECT model, date, count(*) AS served, count(played) AS judged, count(*) FILTER (WHERE played) AS played,
+       count(*) FILTER (WHERE played) / nullif(count(played), 0) AS accuracy
+FROM s LEFT JOIN o USING (request_id, rank) GROUP BY model, date
+"""
+
+
+def playcount_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, its first and latest playcount over the catalogue and all chart fetches, and plays gained per day."""
+    return ig.playcount_growth(_read(spark, data_dir, "catalogue"), _read(spark, data_dir, "chart_pages"))
+
+
 def traffic_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per endpoint snapshot and model: the share, the snapshot total and the rollback flag."""
     return al.traffic_split_audit(_read(spark, data_dir, "traffic_shares"))

@@ -47,6 +47,8 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("val_cosine", _D)),
     "test_scores": _schema(("run_id", _S), ("track_id", _L),
                            ("truth", T.ArrayType(_I)), ("scores", T.ArrayType(T.FloatType()))),
+    "play_outcomes": _schema(("outcome_id", _L), ("request_id", _L), ("rank", _I), ("outcome", _S),
+                             ("ts", _TS), ("logged_at", _TS)),
     "label_popularity": _schema(("run_id", _S), ("label", _I), ("popularity", _D)),
 }
 

@@ -4,6 +4,7 @@ from cadence.plans import evaluation_jobs as jobs
 from tests.oracle import assert_same
 
 CASES = [
+    ("score_errors", jobs.SCORE_ERRORS_SQL),
     ("cosine_score", jobs.COSINE_SCORE_SQL),
     ("loss_accuracy", jobs.LOSS_ACCURACY_SQL),
     ("weighted_prf", jobs.WEIGHTED_PRF_SQL),

@@ -8,6 +8,7 @@ from cadence.plans import monitoring_jobs as jobs
 from tests.oracle import assert_same
 
 CASES = [
+    ("measure_online_accuracy", jobs.MEASURE_ONLINE_ACCURACY_SQL),
     ("sample_request_log", jobs.SAMPLE_REQUEST_LOG_SQL),
     ("hourly_serving_summary", jobs.HOURLY_SERVING_SUMMARY_SQL),
     ("late_arrival_report", jobs.LATE_ARRIVAL_REPORT_SQL),
