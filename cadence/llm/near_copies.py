@@ -87,8 +87,9 @@ def branch(classes: DataFrame, trees: int = TREES, depth: int = DEPTH, small: in
     rows = rows.select("doc_id", "tree", "n", F.xxhash64("tree", F.get("least", F.col("tree") * depth)).alias("node"))
     leaves = []
     for level in range(1, functions + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.sum("n").alias("weight"),
-                                         F.min("doc_id").alias("smallest")).where("size > 1")
+        # Settled apart, so that the join can split the rows of a very large node over tasks.
+        sizes = settle(rows.groupBy("node").agg(F.count("*").alias("size"), F.sum("n").alias("weight"),
+                                                F.min("doc_id").alias("smallest")).where("size > 1"))
         rows = settle(rows.join(sizes, "node"))
         merged = level == functions
         ends = F.lit(True) if merged else (F.col("size") <= small) & (F.col("weight") <= LIGHT)
