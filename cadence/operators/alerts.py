@@ -98,7 +98,8 @@ def latest_value(metric: str):
 
 def retrain_decision(points: DataFrame, data_drift: float = 0.1, prediction_drift: float = 0.1,
                      accuracy_drop: float = 0.05) -> DataFrame:
-    pts = unique_points(points)
+    """Whether to retrain each model: drift past its threshold, or accuracy fallen from one day to the next."""
+    pts = unique_points(points).where(F.col("metric").isin("data_drift", "prediction_drift", "accuracy"))
     latest = pts.groupBy("model").agg(
         latest_value("data_drift").alias("data_drift"),
         latest_value("prediction_drift").alias("prediction_drift"),
@@ -111,7 +112,7 @@ def retrain_decision(points: DataFrame, data_drift: float = 0.1, prediction_drif
         F.avg(F.when((age >= 0) & (age < day), F.col("value"))).alias("recent"),
         F.avg(F.when((age >= day) & (age < 2 * day), F.col("value"))).alias("before"))
     out = latest.join(windows, "model", "left").withColumn(
-        "accuracy_drop", F.col("recent") - F.col("before"))
+        "accuracy_drop", F.col("before") - F.col("recent"))
     reasons = F.filter(F.array(
         F.when(F.col("data_drift") > data_drift, F.lit("data_drift")),
         F.when(F.col("prediction_drift") > prediction_drift, F.lit("prediction_drift")),

@@ -246,8 +246,8 @@ SELECT run_id, count(*) AS lists, avg(n) AS novelty FROM pl GROUP BY run_id
 RECOMMEND_SIMILAR_TRACKS_SQL = """
 WITH u AS (SELECT run_id, track_id, list_transform(scores, lambda x: CAST(x AS DOUBLE)) AS s FROM test_scores
            WHERE scores IS NOT NULL AND len(scores) = 64 AND len(list_filter(scores, lambda x: x IS NULL OR isnan(x))) = 0),
-p AS (SELECT a.run_id, a.track_id, b.track_id AS similar_track_id, list_dot_product(a.s, b.s) AS score
-      FROM u a JOIN u b ON a.run_id = b.run_id),
+p AS (SELECT a.run_id, a.track_id, b.track_id AS similar_track_id, max(list_dot_product(a.s, b.s)) AS score
+      FROM u a JOIN u b ON a.run_id = b.run_id GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id, track_id ORDER BY score DESC, similar_track_id) AS rank FROM p)
 SELECT run_id, track_id, CAST(rank AS INTEGER) AS rank, similar_track_id, score FROM r WHERE rank <= 5
 """

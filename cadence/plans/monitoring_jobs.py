@@ -623,12 +623,13 @@ RETRAIN_DECISION_SQL = _POINTS_SQL + """
 , l AS (SELECT model,
           arg_max(value, (ts, value)) FILTER (WHERE metric = 'data_drift') AS data_drift,
           arg_max(value, (ts, value)) FILTER (WHERE metric = 'prediction_drift') AS prediction_drift,
-          max(ts) FILTER (WHERE metric = 'accuracy') AS acc_ts FROM p GROUP BY model),
+          max(ts) FILTER (WHERE metric = 'accuracy') AS acc_ts FROM p
+   WHERE metric IN ('data_drift', 'prediction_drift', 'accuracy') GROUP BY model),
 a AS (SELECT l.model,
         avg(p.value) FILTER (WHERE epoch_us(l.acc_ts) - epoch_us(p.ts) >= 0 AND epoch_us(l.acc_ts) - epoch_us(p.ts) < 86400000000) AS recent,
         avg(p.value) FILTER (WHERE epoch_us(l.acc_ts) - epoch_us(p.ts) >= 86400000000 AND epoch_us(l.acc_ts) - epoch_us(p.ts) < 172800000000) AS before
       FROM l LEFT JOIN p ON p.model = l.model AND p.metric = 'accuracy' GROUP BY l.model),
-x AS (SELECT l.model, data_drift, prediction_drift, recent - before AS accuracy_drop FROM l JOIN a USING (model))
+x AS (SELECT l.model, data_drift, prediction_drift, before - recent AS accuracy_drop FROM l JOIN a USING (model))
 SELECT model, data_drift, prediction_drift, accuracy_drop,
        list_filter([CASE WHEN data_drift > 0.1 THEN 'data_drift' END, CASE WHEN prediction_drift > 0.1 THEN 'prediction_drift' END,
                     CASE WHEN accuracy_drop > 0.05 THEN 'accuracy_drop' END], lambda r: r IS NOT NULL) AS reasons,
