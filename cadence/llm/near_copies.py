@@ -34,6 +34,8 @@ from cadence.llm.texts import read, settle
 TREES, DEPTH = 12, 4
 #: Documents and shingles that a node may hold without branching further.
 SMALL, LIGHT = 3000, 2_000_000
+#: Ids that are sent to every task, 16 bytes each; more are joined by a shuffle.
+SENT_IDS = 2_000_000
 #: Levels at which documents of nodes that are still too large choose two tokens.
 FORKS = (1, 4, 7, 10)
 #: Share of equal minwise shingles below which a pair is not worth a full comparison.
@@ -203,7 +205,12 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
                 names=["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = settle(docs.join(ids, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(full, f"doc_id {kind}, shingles binary"))
+    # Texts stay where they are while the ids to look for are few enough to go to every task.
+    some = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    sets = docs.join(some, "doc_id").mapInArrow(full, f"doc_id {kind}, shingles binary")
+    if not signed.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
+        sets = sets.dropDuplicates(["doc_id"])
+    sets = settle(sets)
     sketches = settle(classes.select("doc_id", "n", "least").join(ids, "doc_id"))
 
     first = leaves.where("doc_id != smallest").select(F.col("smallest").alias("a"), F.col("doc_id").alias("b"))
