@@ -108,7 +108,8 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = R
     made = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_repeat_words", "n_lines",
             "n_dup_lines", "base_failed", "failed_rules", "kept")
     keep = [c for c in docs.columns if c.lower() not in made]
-    measured = docs.select(*[docs[c] for c in keep], measure(docs[text]).alias("_m"))
+    # A generated column is computed once per row, also under a later filter on the verdict.
+    measured = docs.select(*[docs[c] for c in keep], F.explode(F.array(measure(docs[text]))).alias("_m"))
     counts = {n: F.col(f"_m.{n}") for n in made[:5]} | {n: F.col(f"_m.lines.{n}") for n in made[5:7]}
 
     def broken(rule: Rule) -> Column:
