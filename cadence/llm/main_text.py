@@ -151,6 +151,8 @@ def merge(base: Slot, other: Slot) -> Slot:
 
 def apart(slot: Slot, inside: bool) -> bool:
     tag, *marks = slot.label.split(" ")
+    if tag in ("#page", "html", "body", "main"):  # their classes tell of the page's layout, not of a role
+        return False
     return tag in (APART if inside else APART_OUTSIDE) or not (MARKS if inside else MARKS_OUTSIDE).isdisjoint(marks)
 
 

@@ -14,6 +14,7 @@ PLAIN = '<div class="menu"><a href=1>x</a></div><div><h2>T</h2><p>One <b>two</b>
     ("<main><p>a<table><tr><td>x<td>y</table><div class='cookie-notice'>no</div></main><footer>no</footer>", "a\nx\ny"),
     ("<article>x <!-- <p>no --> y<p title='a > b'>z</article>", "x y\nz"),
     ("<article>" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "</article>", "deep"),
+    ("<body class='has-sidebar nav-open'><main class=search><article>text</article><article class=comment>no</article></main>", "text"),
     ("<article><style>no</ style></style>yes<script>no", "yes"),
 ])
 def test_single_pages(html, text):
