@@ -3,15 +3,15 @@
 Documents are sets of five-word shingles, linked when their sets are alike enough, and
 grouped by reachability over links.  Documents with equal sets form a class and go on as one.
 
-Several independent trees branch the classes: at each level, documents with the same
-smallest shingle under that level's hash function go into the same child, until a node is small.
-Two sets of likeness s part at a level with probability 1 - s, so each tree brings a pair together
-with probability s per level, and the number of trees sets the recall (for 12 trees and pairs
-at 0.75, 1 - 0.25 ** 12 where one level is enough).
+Documents with the same smallest shingle under a hash function form a node.  Two sets of likeness s meet in
+a node with probability s per function, so the number of functions sets the recall (for 12 functions and
+pairs at 0.75, 1 - 0.25 ** 12), whatever the size of the group.
 
 Each node's documents are first compared with its smallest id, which joins most of a group at
 little cost.  Then all pairs of a node that are still in different components are compared,
-so no pair is left out that could join components.  Every link is confirmed on the full sets.
+so no pair is left out that could join components.  A node that is too large for one task is dealt into blocks:
+first each block is compared in itself, then what is still apart from the node's largest component
+is compared with all other blocks.  Every link is confirmed on the full sets.
 
 Defined results: a null or blank text has an empty set and is linked with nothing; repeated rows
 are in one component; rows with the same id count as one document; a row without an id takes the
@@ -25,19 +25,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.hashes import constants, mixed, parts, shingle_hashes
 from cadence.llm.texts import read, settle
 
 TREES, DEPTH = 12, 4
-#: Documents and shingles that a node may hold without branching further.
+#: Documents and shingles that are compared in one task; larger nodes are compared in blocks.
 SMALL, LIGHT = 3000, 2_000_000
 #: Ids that are sent to every task, 16 bytes each; more are joined by a shuffle.
 SENT_IDS = 2_000_000
-#: Levels at which documents of nodes that are still too large choose two tokens.
-FORKS = (1, 4, 7, 10)
 #: Share of equal minwise shingles below which a pair is not worth a full comparison.
 SKETCH_SHARE = 0.45
 
@@ -76,56 +74,69 @@ def signatures(docs: DataFrame, functions: int = TREES * DEPTH) -> DataFrame:
         run, f"doc_id {kind}, n_shingles long, set_hash long, least array<int>")
 
 
-def branch(classes: DataFrame, trees: int = TREES, depth: int = DEPTH, small: int = SMALL) -> DataFrame:
-    """The leaves of all trees with two or more documents: node, size, smallest, doc_id.
+def meeting(classes: DataFrame, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
+    """The nodes with two or more documents: node, smallest, doc_id, n.  Every ``depth``-th function makes nodes."""
+    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    rows = rows.select("doc_id", "n", F.xxhash64("tree", F.get("least", F.col("tree") * depth)).alias("node"))
+    # Settled apart, so that the join can split the rows of a very large node over tasks.
+    sizes = settle(rows.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("smallest")).where("size > 1"))
+    return rows.join(sizes, "node").select("node", "smallest", "doc_id", "n")
+
+
+def blocks(count: Column, weight: Column, small: int, light: int) -> Column:
+    """How many blocks so many documents and shingles need."""
+    return F.ceil(F.greatest(count / small, weight / light)).cast("int")
+
 
-    A tree has ``depth`` hash functions of its own.  Where a node is still too large it goes on with those of
-    the next trees.  At some levels documents choose two tokens and go both ways, so that a deep tree still
-    brings the pairs of a large group together.  Documents that agree on all functions are ``merged``: they
-    are so alike that a comparison with the smallest one is enough.
+def deal(placed: DataFrame, small: int) -> DataFrame:
+    """``placed`` (node, doc_id, n, component) in pairs of blocks (one, other) that bring together all documents
+    of a node that are in different components.
+
+    Only documents outside the largest component of a node have to meet all others, so their blocks come first
+    and are paired with every block from their own on.
     """
-    functions = trees * depth
-    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    rows = rows.select("doc_id", "tree", "n", F.xxhash64("tree", F.get("least", F.col("tree") * depth)).alias("node"))
-    leaves = []
-    for level in range(1, functions + 1):
-        # Settled apart, so that the join can split the rows of a very large node over tasks.
-        sizes = settle(rows.groupBy("node").agg(F.count("*").alias("size"), F.sum("n").alias("weight"),
-                                                F.min("doc_id").alias("smallest")).where("size > 1"))
-        rows = settle(rows.join(sizes, "node"))
-        merged = level == functions
-        ends = F.lit(True) if merged else (F.col("size") <= small) & (F.col("weight") <= LIGHT)
-        leaves.append(rows.where(ends).select("node", "size", "smallest", "doc_id", F.lit(merged).alias("merged")))
-        rows = rows.where(~ends)
-        if merged or rows.isEmpty():
-            break
-        ways = F.array(*[F.lit(w) for w in ((0, functions // 2) if level in FORKS else (0,))])
-        rows = rows.drop("n").join(classes, "doc_id").withColumn("way", F.explode(ways))
-        token = F.get("least", (F.col("tree") * depth + level + F.col("way")) % functions)
-        rows = rows.select("doc_id", "tree", "n", F.xxhash64("node", "way", token).alias("node"))
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionAll(more)
-    return out
+    half, light = max(1, small // 2), LIGHT // 2
+    kinds = placed.groupBy("node", "component").agg(F.count("*").alias("c"), F.sum("n").alias("w"))
+    nodes = kinds.groupBy("node").agg(F.max(F.struct("c", "component", "w")).alias("main"), F.sum("c").alias("c"), F.sum("w").alias("w"))
+    nodes = nodes.where("c > main.c").select(
+        "node", F.col("main.component").alias("main"), blocks(F.col("main.c"), F.col("main.w"), half, light).alias("mains"),
+        blocks(F.col("c") - F.col("main.c"), F.col("w") - F.col("main.w"), half, light).alias("others"))
+    at = F.xxhash64("doc_id", "node")
+    rows = placed.join(nodes, "node").withColumn("block", F.when(
+        F.col("component") == F.col("main"), F.col("others") + F.pmod(at, "mains")).otherwise(F.pmod(at, "others")).cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.least("block", F.col("others") - 1)), lambda i: F.struct(i.alias("one"), F.col("block").alias("other")))
+    later = F.when(F.col("block") < F.least(F.col("others"), F.col("others") + F.col("mains") - 1), F.transform(
+        F.sequence(F.col("block") + 1, F.col("others") + F.col("mains") - 1), lambda j: F.struct(F.col("block").alias("one"), j.alias("other"))))
+    rows = rows.withColumn("pair", F.explode(F.concat(pairs, F.coalesce(later, F.array().cast("array<struct<one:int,other:int>>")))))
+    return rows.select("node", "pair.one", "pair.other", "block", "doc_id", "component")
 
 
 def compare_all(percent: int):
-    """Compare all documents of a node that are in different components; returns the links that join some."""
+    """Compare all documents of two blocks, or of one, that are in different components; returns the links that join some."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        # The largest component comes first, as its documents need not meet each other.
+        rows = rows.iloc[np.argsort(-rows.groupby("component").component.transform("size").to_numpy(), kind="stable")]
         sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
         sizes = np.array([len(s) for s in sets])
         _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
         having = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
         counts = np.bincount(shingle)
         firsts = np.cumsum(counts) - counts
-        part, ends = rows.component.to_numpy().copy(), np.cumsum(sizes)
+        _, part = np.unique(rows.component.to_numpy(), return_inverse=True)
+        ends, block = np.cumsum(sizes), rows.block.to_numpy()
+        single = (block == block[0]).all()
         ids, links = rows.doc_id.to_numpy(), []
         for i in range(1, len(sets)):
+            apart = (part[:i] != part[i]) & (100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i]))
+            if not single:
+                apart &= block[:i] != block[i]
+            if not apart.any():
+                continue
             own = shingle[ends[i] - sizes[i]:ends[i]]
             n = counts[own]
             common = np.bincount(having[np.arange(n.sum()) + np.repeat(firsts[own] - np.cumsum(n) + n, n)], minlength=len(sets))[:i]
-            for j in np.flatnonzero((part[:i] != part[i]) & (100 * common >= percent * (sizes[i] + sizes[:i] - common))):
+            for j in np.flatnonzero(apart & (100 * common >= percent * (sizes[i] + sizes[:i] - common))):
                 if part[i] != part[j]:
                     links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
                     part[part == part[i]] = part[j]
@@ -195,8 +206,8 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     signed = settle(signatures(docs, trees * depth))
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("least").alias("least")))
-    leaves = settle(branch(classes.select("doc_id", "n", "least"), trees, depth, small))
-    ids = leaves.select("doc_id").distinct()
+    met = settle(meeting(classes.select("doc_id", "n", "least"), trees, depth))
+    ids = met.select("doc_id").distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 1):
@@ -213,19 +224,37 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     sets = settle(sets)
     sketches = settle(classes.select("doc_id", "n", "least").join(ids, "doc_id"))
 
-    first = leaves.where("doc_id != smallest").select(F.col("smallest").alias("a"), F.col("doc_id").alias("b"))
+    first = met.where("doc_id != smallest").select(F.col("smallest").alias("a"), F.col("doc_id").alias("b"))
     links = settle(confirm(first, sketches, sets, percent))
     found = components(links)
-    placed = leaves.join(found, "doc_id", "left").select("node", "smallest", "merged", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    # The smallest document has met all others of its node.  The rest meet where they are in several components;
-    # nodes of different trees with the same documents count once.
-    placed = placed.where("doc_id != smallest and not merged")
-    nodes = (placed.groupBy("node").agg(F.count_distinct("component").alias("kinds"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-             .where("kinds > 1").groupBy("members").agg(F.min("node").alias("node")))
-    rest = placed.join(nodes.select("node"), "node").join(sets, "doc_id").select("node", "doc_id", "component", "shingles")
-    more = settle(rest.groupBy("node").applyInPandas(compare_all(percent), links.schema))
+
+    def apart() -> tuple[DataFrame, DataFrame]:
+        """Documents with their components, and the nodes where several components are left.
+
+        The smallest document has met all others of its node.  Nodes of different functions with the same documents count once.
+        """
+        placed = met.where("doc_id != smallest").join(found, "doc_id", "left").select("node", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+        nodes = (placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+                                            blocks(F.count("*"), F.sum("n"), small, LIGHT).alias("blocks"))
+                 .where("low != high").groupBy("members").agg(F.min(F.struct("node", "blocks")).alias("kept")).select("kept.*"))
+        return placed, nodes
+
+    def compare(rows: DataFrame) -> DataFrame:
+        rows = rows.join(sets, "doc_id").select("node", "one", "other", "block", "doc_id", "component", "shingles")
+        return settle(rows.groupBy("node", "one", "other").applyInPandas(compare_all(percent), links.schema))
+
+    placed, nodes = apart()
+    nodes = settle(nodes)
+    block = F.pmod(F.xxhash64("doc_id", "node"), "blocks").cast("int")
+    more = compare(placed.join(nodes, "node").select("node", "doc_id", "component", *[block.alias(c) for c in ("one", "other", "block")]))
     if not more.isEmpty():
-        found = components(links.unionAll(more))
+        links = links.unionAll(more)
+        found = components(links)
+    if not nodes.where("blocks > 1").isEmpty():
+        placed, nodes = apart()
+        more = compare(deal(placed.join(nodes.where("blocks > 1").select("node"), "node"), small))
+        if not more.isEmpty():
+            found = components(links.unionAll(more))
 
     labels = classes.select("set_hash", "doc_id").join(found, "doc_id", "left").select(
         "set_hash", F.coalesce("component", "doc_id").alias("component"))

@@ -44,6 +44,22 @@ def test_components_match_all_pairs(spark, small):
     assert all(rows[i].kept == (want[i] == i) and rows[i].n_shingles == len(shingles(t)) for i, t in enumerate(texts))
 
 
+def test_no_member_of_a_large_group_is_lost(spark):
+    rng = np.random.default_rng(8)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(300):
+        copy = list(base)
+        for at in rng.integers(0, 200, rng.integers(3, 7)):
+            copy[at] = f"new{i}"
+        texts.append(" ".join(copy))
+    for i in range(5):  # pairs of their own
+        own = [f"own{i}x{k}" for k in range(200)]
+        texts += [" ".join(own), " ".join([*own[:100], "other", *own[101:]])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = {r.doc_id: r.component_id for r in group_near_copies(df, small=20).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(2, "x y z"), (2, "x y z"), (None, "x y z"), (None, "alone"), (None, None)], "doc_id long, text string")
     assert sorted((str(r.doc_id), str(r.component_id)) for r in group_near_copies(df).collect()) == [
