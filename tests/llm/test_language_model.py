@@ -83,6 +83,13 @@ def test_scores_match_plain_counts(spark, monkeypatch, order, common):
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(full, rel=1e-3)
 
 
+def test_two_words_of_context_count_by_default(spark):
+    texts = ["a b c", "x b d"] * 50 + ["a b c", "a b d"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score(df, F.col("doc_id") >= 100).collect()}
+    assert scores[100] > scores[101] + 0.1  # c and d follow b equally often, but only c follows "a b"
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score(df, F.lit(False)).count() == 0
