@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cadence.llm import near_copies
 from cadence.llm.near_copies import components, group_near_copies
 
 
@@ -60,6 +61,17 @@ def test_no_member_of_a_large_group_is_lost(spark):
     assert [got[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_near_copies_of_very_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LIGHT", 150)  # less than one of these texts has
+    texts = []
+    for i, size in enumerate((2, 2, 4)):
+        own = [f"own{i}x{k}" for k in range(200)]
+        texts += [" ".join(f"new{i}x{k}" if at in (20 * k, 20 * k + 90) else w for at, w in enumerate(own)) for k in range(size)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in group_near_copies(df).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts) == [0, 0, 2, 2, 4, 4, 4, 4]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(2, "x y z"), (2, "x y z"), (None, "x y z"), (None, "alone"), (None, None)], "doc_id long, text string")
     assert sorted((str(r.doc_id), str(r.component_id)) for r in group_near_copies(df).collect()) == [
