@@ -71,37 +71,65 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(codes, axis=1), np.stack(along, axis=1), np.linalg.norm(left, axis=1)
 
 
-def intervals(codes: np.ndarray, along: np.ndarray, rest: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds of the anchor's inner product with every coded row."""
-    q = padded(anchor[None])
-    middle, off = np.zeros(len(codes)), np.linalg.norm(q) * rest
+def quantise(anchors: np.ndarray) -> list[tuple]:
+    """For each anchor its length and, for each level, what ``intervals`` needs of its rotated coordinates.
+
+    These are bit planes (highest first), the lowest value, the step between values, the sum of all
+    quantised coordinates and the sum of their errors.
+    """
+    q, levels = padded(anchors), []
+    lengths = np.linalg.norm(q, axis=1)
     for level in range(LEVELS):
         q = rotate(q, level)
-        low, step = q.min(), (q.max() - q.min()) / (2 ** DEPTH - 1) or 1.0
-        steps = np.rint((q[0] - low) / step).astype(np.int64)
-        code = codes[:, level]
-        inside = low * np.bitwise_count(code).sum(axis=1, dtype=np.int32)
-        for bit in range(DEPTH):
-            common = np.bitwise_count(code & packed((steps >> bit & 1).astype(bool))).sum(axis=1, dtype=np.int32)
-            inside += common * (step * 2 ** bit)
-        middle += along[:, level] * (2 * inside - (low * len(steps) + step * steps.sum()))
-        off += along[:, level] * np.abs(q[0] - low - step * steps).sum()
+        low = q.min(axis=1, keepdims=True)
+        step = (q.max(axis=1, keepdims=True) - low) / (2 ** DEPTH - 1)
+        step[step == 0] = 1.0
+        steps = np.rint((q - low) / step).astype(np.int64)
+        near = low + step * steps
+        planes = np.stack([packed((steps >> bit & 1).astype(bool)) for bit in reversed(range(DEPTH))], axis=1)
+        levels.append(list(zip(planes, low[:, 0], step[:, 0], near.sum(axis=1), np.abs(q - near).sum(axis=1), strict=True)))
+    return list(zip(lengths, zip(*levels, strict=True), strict=True))
+
+
+def intervals(codes: np.ndarray, along: np.ndarray, rest: np.ndarray, anchor: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bounds of a quantised anchor's inner product with every coded row.
+
+    ``codes`` is laid out as (level, word, row) and ``along`` as (level, row), so each step runs over one stretch of memory.
+    """
+    length, levels = anchor
+    middle, off = np.zeros(len(rest)), length * rest
+    for code, part_along, (planes, low, step, total, error) in zip(codes, along, levels, strict=True):
+        inside, ones = np.zeros(len(rest), np.int32), np.zeros(len(rest), np.int32)
+        for word, bits in enumerate(code):
+            ones += np.bitwise_count(bits)
+            common = np.zeros(len(rest), np.int16)
+            for plane in planes:
+                common <<= 1
+                common += np.bitwise_count(bits & plane[word])
+            inside += common
+        middle += part_along * ((2 * step) * inside + (2 * low) * ones - total)
+        off += part_along * error
     off += 1e-9 * (np.abs(middle) + off) + 1e-6  # rounding of the floating-point sums
     return middle - off, middle + off
 
 
 def best_rows(ids: np.ndarray, vectors: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], anchor: np.ndarray,
-              n: int, least: int = LEAST, most: int = MOST) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``n`` best rows that score from ``least`` to ``most``, best first."""
-    low, high = bounds
-    sure = low[(low >= least) & (high <= most)]
-    reached = np.partition(sure, len(sure) - n)[len(sure) - n] if len(sure) >= n else -math.inf
-    open_ = np.flatnonzero((high >= max(reached, least)) & (low <= most))
-    scores = vectors[open_] @ anchor
-    fits = (scores >= least) & (scores <= most)
-    open_, scores = open_[fits], scores[fits]
-    order = np.lexsort((ids[open_], -scores))[:n]
-    return ids[open_[order]], scores[order]
+              n: int, ranges: list[tuple[int, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each range of scores, ids and scores of the ``n`` best rows in it, best first."""
+    near = np.flatnonzero(bounds[1] >= min(least for least, _ in ranges))
+    low, high = bounds[0][near], bounds[1][near]
+    open_ = np.zeros(len(near), bool)
+    for least, most in ranges:
+        sure = low[(low >= least) & (high <= most)]
+        reached = np.partition(sure, len(sure) - n)[len(sure) - n] if len(sure) >= n else least
+        open_ |= (high >= reached) & (low <= most)
+    near = near[open_]
+    scores, out = vectors[near] @ anchor, []
+    for least, most in ranges:
+        fits = np.flatnonzero((scores >= least) & (scores <= most))
+        order = fits[np.lexsort((ids[near[fits]], -scores[fits]))[:n]]
+        out.append((ids[near[order]], scores[order]))
+    return out
 
 
 def matrix(column: pa.ChunkedArray, rows: int, kind: type) -> np.ndarray:
@@ -143,20 +171,22 @@ def _search(index: DataFrame, anchors: DataFrame, parts: int, slices: int, same:
     def meet(table: pa.Table, asked: pa.Table) -> pa.Table:
         found = {name: [] for name in ("anchor_id", "wanted_id", "wanted_score", "vec_id", "score")}
         if table.num_rows and asked.num_rows:
-            ids, label = table["vec_id"].to_numpy(), table["label"].to_numpy()
-            vectors, along = (matrix(table[c], len(ids), k) for c, k in (("vector", np.int64), ("along", np.float64)))
-            codes = matrix(table["codes"], len(ids), np.int64).view(np.uint64).reshape(len(ids), LEVELS, -1)
-            rest = table["rest"].to_numpy()
-            order = np.argsort(label, kind="stable")
-            begin, end = (np.searchsorted(label[order], asked["anchor_label"].to_numpy(), side) for side in ("left", "right"))
+            order = np.argsort(table["label"].to_numpy(), kind="stable")
+            ids, label, rest = (table[c].to_numpy()[order] for c in ("vec_id", "label", "rest"))
+            vectors = matrix(table["vector"], len(ids), np.int64)[order]
+            codes = matrix(table["codes"], len(ids), np.int64).view(np.uint64)[order]
+            codes = np.ascontiguousarray(codes.T).reshape(LEVELS, -1, len(ids))
+            along = np.ascontiguousarray(matrix(table["along"], len(ids), np.float64)[order].T)
+            begin, end = (np.searchsorted(label, asked["anchor_label"].to_numpy(), side) for side in ("left", "right"))
             queries = matrix(asked["anchor"], asked.num_rows, np.int64)
-            ranges = asked["wanted"].to_pylist()
+            asked_bits, wanted = quantise(queries), asked["wanted"].to_pylist()
             for i, anchor in enumerate(asked["anchor_id"].to_pylist()):
-                of = order[begin[i]:end[i]] if same else np.r_[order[:begin[i]], order[end[i]:]]
-                of = of[ids[of] != anchor]
-                bounds = intervals(codes[of], along[of], rest[of], queries[i])
-                for r in ranges[i]:
-                    near, scores = best_rows(ids[of], vectors[of], bounds, queries[i], n, r["least"], r["most"])
+                own = slice(begin[i], end[i])
+                of = own if same else slice(None)
+                low, high = intervals(codes[:, :, of], along[:, of], rest[of], asked_bits[i])
+                high[(ids[of] == anchor) if same else own] = -np.inf
+                for r, (near, scores) in zip(wanted[i], best_rows(ids[of], vectors[of], (low, high), queries[i], n,
+                                                                  [(r["least"], r["most"]) for r in wanted[i]]), strict=True):
                     found["vec_id"] += near.tolist()
                     found["score"] += scores.tolist()
                     for name, value in (("anchor_id", anchor), ("wanted_id", r["id"]), ("wanted_score", r["score"])):

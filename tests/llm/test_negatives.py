@@ -49,8 +49,9 @@ def test_intervals_hold_and_leave_rows_out():
     rng = np.random.default_rng(6)
     rows = np.floor(256 * rng.normal(size=(2000, 64)) / 8).astype(np.int64)
     rows[0] = 0
-    for anchor in rows[1:21]:
-        low, high = negatives.intervals(*negatives.encode(rows), anchor)
+    codes, along, rest = negatives.encode(rows)
+    for anchor, bits in zip(rows[1:21], negatives.quantise(rows[1:21]), strict=True):
+        low, high = negatives.intervals(codes.transpose(1, 2, 0), along.T, rest, bits)
         exact = rows @ anchor
         assert (low <= exact).all() and (exact <= high).all()
         assert (high >= exact.max() / 2).mean() < 0.2
