@@ -16,6 +16,8 @@ from cadence.functions.lists import format_list
 from cadence.operators import encoders as enc
 from cadence.operators import features as ft
 from cadence.operators.clean import clean_tracks
+from cadence.operators.features import CATEGORY_COLUMNS, NUMERIC_FEATURES
+from cadence.operators.preprocessor import TrackEncoder, TrackEncoderModel
 from cadence.operators.stats import exact_quantiles
 from cadence.plans.sqlparts import distinct_items, num
 from cadence.session import prepare
@@ -265,9 +267,6 @@ NAME_ARTIST_TFIDF_SQL = (_CLEAN + _distinct_tfidf_sql("artist", None) + "UNION A
                          + _distinct_tfidf_sql("name", 8000))
 
 
-CATEGORY_COLUMNS = ["tag_count_category", "similar_tracks_category"]
-
-
 def tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned track's tags as ids of a sorted vocabulary, and the tags decoded from the ids."""
     clean = cleaned_catalogue(spark, data_dir)
@@ -298,11 +297,6 @@ SELECT track_id, column_name, level, level_index, levels FROM s JOIN l USING (co
 """
 
 
-NUMERIC_FEATURES = ["log_playcount", "num_tags", "num_similar_tracks", "high_tag_count",
-                    "artist_avg_playcount", "artist_track_count", "avg_tag_popularity",
-                    "avg_similar_tracks_playcount", "artist_target_encoded"]
-
-
 def numeric_feature_table(clean: DataFrame) -> DataFrame:
     """One row per track with the nine numeric features."""
     return ft.track_features(clean).select("track_id", *NUMERIC_FEATURES)
@@ -432,3 +426,71 @@ UNION ALL
 SELECT r.feature, 'STRING', r.required, CASE WHEN coalesce(d.n, 0) <= 100 THEN coalesce(d.dom, CAST([] AS VARCHAR[])) END
 FROM r LEFT JOIN d USING (feature)
 """
+
+
+def transform_new_tracks(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Features of the newest tracks by a preprocessor that was fitted on all older ones.
+
+    A track is new if it was first ingested less than ``days`` days before the latest row.  The
+    fitted preprocessor is saved as a new version and loaded from there before it is applied.
+    """
+    clean = cleaned_catalogue(spark, data_dir)
+    raw = read_table(spark, data_dir, "catalogue").select("track_id", "ingested_at")
+    first = raw.groupBy("track_id").agg(F.min("ingested_at").alias("first"))
+    newest = raw.agg((F.max("ingested_at") - F.make_dt_interval(F.lit(days))).alias("t")).first()["t"]
+    dated = clean.join(first, "track_id").withColumn("is_new", F.coalesce(F.col("first") > F.lit(newest), F.lit(False))).drop("first")
+    path = new_version(output_root(spark, "track_encoder"))
+    TrackEncoder().fit(dated.where(~F.col("is_new"))).save(path)
+    log.info("transform_new_tracks: preprocessor %s", path)
+    return TrackEncoderModel.load(spark, path).transform(dated.where("is_new"))
+
+
+TRANSFORM_NEW_TRACKS_SQL = f"""
+WITH clean AS ({CLEAN_CATALOGUE_SQL}),
+seen AS (SELECT track_id, min(ingested_at) AS first FROM catalogue GROUP BY track_id),
+cl AS MATERIALIZED (
+  SELECT clean.*, row_number() OVER () AS r, CASE WHEN playcount > -1 THEN ln(1 + playcount) ELSE 0 END AS lp,
+         first > (SELECT max(ingested_at) FROM catalogue) - INTERVAL 7 DAY AS is_new
+  FROM clean JOIN seen USING (track_id)),
+old AS (SELECT * FROM cl WHERE NOT is_new),
+g AS (SELECT avg(lp) AS g FROM old),
+a AS (SELECT artist, avg(lp) AS m, count(name) AS c, count(*) AS n FROM old WHERE artist IS NOT NULL GROUP BY artist),
+t AS (SELECT tag, avg(lp) AS m FROM (SELECT lp, unnest(tags) AS tag FROM old) GROUP BY tag),
+n AS (SELECT name, arg_max(lp, track_id) AS v FROM old GROUP BY name),
+tp AS (SELECT r, avg(m) AS v FROM (SELECT r, unnest(tags) AS tag FROM cl) JOIN t USING (tag) GROUP BY r),
+sp AS (SELECT r, avg(coalesce(v, 0)) AS v FROM (SELECT r, unnest(similar_tracks) AS name FROM cl) LEFT JOIN n USING (name) GROUP BY r),
+f AS (
+  SELECT r, track_id, is_new, unnest([
+    {{'feature': 'log_playcount', 'x': lp}}, {{'feature': 'num_tags', 'x': len(tags)}},
+    {{'feature': 'num_similar_tracks', 'x': len(similar_tracks)}}, {{'feature': 'high_tag_count', 'x': CAST(len(tags) > 50 AS INTEGER)}},
+    {{'feature': 'artist_avg_playcount', 'x': a.m}}, {{'feature': 'artist_track_count', 'x': a.c}},
+    {{'feature': 'avg_tag_popularity', 'x': coalesce(tp.v, 0)}}, {{'feature': 'avg_similar_tracks_playcount', 'x': coalesce(sp.v, 0)}},
+    {{'feature': 'artist_target_encoded', 'x': coalesce((a.n * a.m + g.g) / (a.n + 1), g.g)}}], recursive := true)
+  FROM cl CROSS JOIN g LEFT JOIN a USING (artist) LEFT JOIN tp USING (r) LEFT JOIN sp USING (r)),
+m AS (SELECT feature, avg(x) AS m FROM f WHERE NOT is_new GROUP BY feature),
+s AS (SELECT feature, m, stddev_pop(coalesce(x, m)) AS s FROM f JOIN m USING (feature) WHERE NOT is_new GROUP BY feature, m),
+c AS (
+  SELECT track_id, is_new, 'tag_count_category=' || CASE WHEN len(tags) > 50 THEN 'high' WHEN len(tags) > 10 THEN 'medium'
+         WHEN len(tags) >= 1 THEN 'low' ELSE 'missing' END AS feature FROM cl
+  UNION ALL
+  SELECT track_id, is_new, 'similar_tracks_category=' || CASE WHEN len(similar_tracks) > 100 THEN 'high' WHEN len(similar_tracks) > 50 THEN 'medium'
+         WHEN len(similar_tracks) >= 1 THEN 'low' ELSE 'missing' END FROM cl),
+d AS (
+  SELECT r, track_id, is_new, 'tags' AS field, CAST(r AS VARCHAR) AS doc, array_to_string(tags, ', ') AS text FROM cl
+  UNION ALL SELECT r, track_id, is_new, 'name', name, name FROM cl WHERE name IS NOT NULL
+  UNION ALL SELECT r, track_id, is_new, 'artist', artist, artist FROM cl WHERE artist IS NOT NULL),
+docs AS (SELECT DISTINCT field, doc, text FROM d WHERE NOT is_new),
+tf AS (SELECT field, doc, term, count(*) AS tf FROM (
+         SELECT field, doc, unnest(regexp_extract_all(lower(text), {_TERM})) AS term FROM docs) GROUP BY ALL),
+st AS (SELECT field, term, count(*) AS df, row_number() OVER (PARTITION BY field ORDER BY sum(tf) DESC, term) AS k FROM tf GROUP BY field, term),
+v AS (SELECT field, term, ln((1 + total) / (1 + df)) + 1 AS idf
+      FROM st JOIN (SELECT field, count(*) AS total FROM docs GROUP BY field) USING (field)
+      WHERE k <= CASE field WHEN 'tags' THEN 300 WHEN 'name' THEN 8000 ELSE k END),
+w AS (SELECT r, track_id, field, term, count(*) * any_value(idf) AS raw FROM (
+        SELECT r, track_id, field, unnest(regexp_extract_all(lower(text), {_TERM})) AS term FROM d WHERE is_new)
+      JOIN v USING (field, term) GROUP BY r, track_id, field, term)
+SELECT track_id, feature, coalesce((coalesce(x, m) - m) / CASE WHEN s = 0 THEN 1 ELSE s END, 0) AS value
+FROM f JOIN s USING (feature) WHERE is_new
+UNION ALL SELECT track_id, feature, 1 FROM c WHERE is_new AND feature IN (SELECT feature FROM c WHERE NOT is_new)
+UNION ALL SELECT track_id, field || ':' || term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY r, field)) FROM w
+"""
