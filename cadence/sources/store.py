@@ -41,6 +41,13 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def publish(spark: SparkSession, path: str) -> str:
+    """Mark a version that consists of several tables as complete, once all of them are written."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+    return path
+
+
 def output_root(spark: SparkSession, name: str) -> str:
     """The default location of a named output under the shared folder."""
     return f"{shared_dir(spark)}/cadence-store/{name}"
