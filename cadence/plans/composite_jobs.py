@@ -14,7 +14,9 @@ from cadence.operators import serving as sv
 from cadence.operators import snapshots as sn
 from cadence.operators.throttle import cooldown_accept
 from cadence.plans.feature_jobs import cleaned_catalogue
+from cadence.plans.validation_jobs import catalogue_faults
 from cadence.session import prepare
+from cadence.sources.schemas import load_schema, save_schema
 from cadence.sources.store import new_version, output_root
 from cadence.sources.tables import read_table
 
@@ -23,27 +25,24 @@ log = logging.getLogger(__name__)
 FINDINGS = "scope string, model string, date date, feature string, kind string, score double, flagged boolean"
 
 
-def store_schema(spark: SparkSession, schema: DataFrame, model: str, version: str) -> str:
-    """Save an inferred schema partitioned by model and version (a new version folder per save)."""
-    path = new_version(output_root(spark, "schemas"))
-    schema.withColumn("model", F.lit(model)).withColumn("version", F.lit(version)) \
-        .write.partitionBy("model", "version").parquet(path)
-    return path
-
-
 def validate_train_serving(spark: SparkSession, data_dir: str, model: str = "catalogue",
                            version: str = "1", threshold: float = 0.1) -> DataFrame:
     """Profile training and serving data, store the training schema, and list findings.
 
-    Findings (one table): serving instance anomalies per model and day,
-    feature drift between cleaned training tracks and served instances, and
-    schema changes between the latest stored train and serving statistics.
+    Findings (one table): faults of the raw training rows against the stored
+    schema, serving instance anomalies per model and day, feature drift between
+    cleaned training tracks and served instances, and schema changes between
+    the latest stored train and serving statistics.
     """
     prepare(spark)
     clean = cleaned_catalogue(spark, data_dir)
-    schema = enc.infer_schema(clean)
-    path = store_schema(spark, schema, model, version)
+    path = save_schema(spark, enc.infer_schema(clean), model, version)
     log.info("validate_train_serving: schema stored at %s", path)
+    faults = catalogue_faults(load_schema(spark, model, version))
+    training = read_table(spark, data_dir, "catalogue").select(F.explode(faults).alias("f")).groupBy("f.feature", "f.kind").agg(
+        F.count("*").cast("double").alias("score")).select(
+        F.lit("training").alias("scope"), F.lit(model).alias("model"), F.lit(None).cast("date").alias("date"), "feature", "kind", "score",
+        F.lit(True).alias("flagged"))
     log_df = read_table(spark, data_dir, "request_log")
     anomalies = dr.instance_anomalies(log_df).select(
         F.lit("serving").alias("scope"), "model", "date", "feature", "kind",
@@ -51,14 +50,13 @@ def validate_train_serving(spark: SparkSession, data_dir: str, model: str = "cat
     good, _ = sv.clean_requests(log_df)
     serving = good.select("model", "date", "artist", "playcount")
     train = clean.select("artist", "playcount")
-    drift = dr.playcount_js(train, serving).unionByName(
-        dr.artist_linf(train, serving.where(F.col("artist").isNotNull())))
+    drift = dr.playcount_js(train, serving).unionByName(dr.artist_linf(train, serving))
     drift = drift.select(F.lit("drift").alias("scope"), "model", "date", "feature", F.lit("DRIFT").alias("kind"),
                          "score", (F.col("score") > threshold).alias("flagged"))
     changes = sn.schema_diff(read_table(spark, data_dir, "stat_snapshots")).select(
         F.lit("schema").alias("scope"), "model", F.lit(None).cast("date").alias("date"), "feature",
         F.upper("change").alias("kind"), F.lit(1.0).alias("score"), F.lit(True).alias("flagged"))
-    return anomalies.unionByName(drift).unionByName(changes)
+    return training.unionByName(anomalies).unionByName(drift).unionByName(changes)
 
 
 def monitor_and_retrain(spark: SparkSession, data_dir: str, drift_threshold: float = 0.05,

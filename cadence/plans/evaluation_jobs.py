@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.operators import metrics as mt
 from cadence.operators.similarity import group_top_n
 from cadence.session import prepare
+from cadence.sources.store import latest_version, output_root
 from cadence.sources.tables import read_table
 
 
@@ -130,11 +131,20 @@ def merge_metrics(saved: DataFrame | None, fresh: DataFrame) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str, saved_metrics: str | None = None) -> DataFrame:
     """Per run, all test metrics merged with saved training metrics (fresh values win).
 
-    ``saved_metrics`` is an optional Parquet table of (run_id, metric, value),
-    such as the one the training job writes.
+    ``saved_metrics`` is a Parquet table of (run_id, metric, value).  By default every run gets the
+    metrics that the training job saved with the newest model, if there is one.
     """
-    saved = spark.read.parquet(saved_metrics) if saved_metrics else None
-    return merge_metrics(saved, test_metrics_long(spark, data_dir))
+    fresh = test_metrics_long(spark, data_dir)
+    if saved_metrics:
+        return merge_metrics(spark.read.parquet(saved_metrics), fresh)
+    model = latest_version(spark, output_root(spark, "model"))
+    if model is None:
+        return merge_metrics(None, fresh)
+    # A model has a dozen metrics.
+    trained = [F.struct(F.lit(r["metric"]).alias("metric"), F.lit(r["value"]).alias("value"))
+               for r in spark.read.parquet(f"{model}/metrics").collect()]
+    runs = _scores(spark, data_dir).select("run_id").distinct()
+    return merge_metrics(runs.select("run_id", F.explode(F.array(*trained)).alias("m")).select("run_id", "m.*"), fresh)
 
 
 _ROWS_SQL = """
