@@ -3,15 +3,18 @@
 Documents are sets of five-word shingles, linked when their sets are alike enough, and
 grouped by reachability over links.  Documents with equal sets form a class and go on as one.
 
-Documents with the same smallest shingle under a hash function form a node.  Two sets of likeness s meet in
-a node with probability s per function, so the number of functions sets the recall (for 12 functions and
-pairs at 0.75, 1 - 0.25 ** 12), whatever the size of the group.
-
-Each node's documents are first compared with its smallest id, which joins most of a group at
-little cost.  Then all pairs of a node that are still in different components are compared,
-so no pair is left out that could join components.  A node that is too large for one task is dealt into blocks:
-first each block is compared in itself, then what is still apart from the node's largest component
-is compared with all other blocks.  Every link is confirmed on the full sets.
+Several independent trees branch the classes.  Documents with the same smallest shingle under a tree's first
+hash function form a node.  In a node that is too large, all documents are compared with a few of them, and then
+it branches by the smallest shingle under the next function, down to ``DEPTH`` levels.  Two sets of likeness s stay together with probability s per level, so the number of trees
+sets the recall: with 16 trees a pair at 0.75 meets with probability 1 - 0.25 ** 16 in small nodes, and with
+1 - (1 - 0.75 ** 3) ** 16 = 0.9998 where all its nodes branch to the last level.
+
+Within small nodes all documents are compared by short sketches (the lowest byte of each smallest shingle).  Only
+documents with a likely partner go on, so full sets move for these alone.  Each of them is first compared with the
+smallest id around it, which joins most of a group at little cost.  Then all pairs of a node that are still in
+different components are compared.  What is too large for one task is dealt into blocks: first each block is compared
+in itself, then what is still apart from the node's largest component is compared with all other blocks.  Every link
+is confirmed on the full sets.  A linked pair looks unlikely by its sketches once in 100,000 times.
 
 Defined results: a null or blank text has an empty set and is linked with nothing; repeated rows
 are in one component; rows with the same id count as one document; a row without an id takes the
@@ -21,6 +24,7 @@ component of its class, or null; an empty table gives an empty table; other inpu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,14 +32,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.hashes import constants, mixed, parts, shingle_hashes
+from cadence.llm.hashes import constants, mixed, parts, shingle_hashes, text_bytes
 from cadence.llm.texts import read, settle
 
-TREES, DEPTH = 12, 4
-#: Documents and shingles that are compared in one task; larger nodes are compared in blocks.
+TREES, DEPTH = 16, 3
+#: Documents of a node that does not branch, and documents and shingles whose full sets are compared in one task.
 SMALL, LIGHT = 3000, 2_000_000
 #: Ids that are sent to every task, 16 bytes each; more are joined by a shuffle.
 SENT_IDS = 2_000_000
+#: Documents of a node that branches with which all others in it are compared.
+HUBS = 4
 #: Share of equal minwise shingles below which a pair is not worth a full comparison.
 SKETCH_SHARE = 0.45
 
@@ -47,7 +53,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def signatures(docs: DataFrame, functions: int = TREES * DEPTH) -> DataFrame:
-    """doc_id, n_shingles, set_hash and the smallest shingle under each hash function (its top 32 bits)."""
+    """doc_id, n_shingles, set_hash, the smallest shingle under each hash function (its top 32 bits) and a sketch of their lowest bytes."""
     factors = constants(functions, 5)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -67,20 +73,74 @@ def signatures(docs: DataFrame, functions: int = TREES * DEPTH) -> DataFrame:
                     least[some, f] = top.astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(mixed(keys + sizes.astype(np.uint64)).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, least.size + 1, functions, dtype=np.int32)), pa.array(least.ravel()))],
-                names=["doc_id", "n_shingles", "set_hash", "least"])
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, least.size + 1, functions, dtype=np.int32)), pa.array(least.ravel())),
+                 pa.array([row.tobytes() for row in least.astype(np.uint8)], pa.binary())],
+                names=["doc_id", "n_shingles", "set_hash", "least", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, set_hash long, least array<int>")
+        run, f"doc_id {kind}, n_shingles long, set_hash long, least array<int>, sketch binary")
+
 
+def branch(classes: DataFrame, trees: int = TREES, depth: int = DEPTH, small: int = SMALL) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The leaves of all trees (node, doc_id, n, sketch): those of ``small`` documents at most, and the larger ones of the last level.
+
+    Also pairs (a, b) of a few documents of each node that branched with all others in it, with their sizes and sketches.
+    """
+    tokens = F.slice("least", F.col("tree") * depth + 1, F.lit(depth))
+    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn("tokens", tokens)
+    rows = rows.select("doc_id", "n", "sketch", "tokens", F.xxhash64("tree", F.get("tokens", F.lit(0))).alias("node"))
+    whole = F.struct("doc_id", "n", "sketch")
+    some = F.array(*[F.min_by(whole, F.xxhash64("doc_id", F.lit(i))) for i in range(HUBS)])
+    pairs = []
+    for level in range(1, depth + 1):
+        large = settle(rows.groupBy("node").count().where(F.col("count") > small).select("node"))
+        if level == depth or large.isEmpty():
+            break
+        hubs = settle(rows.join(large, "node").groupBy("node").agg(F.array_distinct(some).alias("hubs")))
+        met = rows.join(hubs, "node").select(whole.alias("x"), F.explode("hubs").alias("y"))
+        low = F.col("x.doc_id") < F.col("y.doc_id")
+        met = met.where("x.doc_id != y.doc_id").select(F.when(low, F.col("x")).otherwise(F.col("y")).alias("x"), F.when(low, F.col("y")).otherwise(F.col("x")).alias("y"))
+        pairs.append(met.select(*[F.col(f"{x}.{c}").alias(f"{c}_{name}" if c != "doc_id" else name) for c in ("doc_id", "n", "sketch") for x, name in (("x", "a"), ("y", "b"))]))
+        rows = rows.join(hubs.select("node", F.lit(True).alias("large")), "node", "left").withColumn(
+            "node", F.when(F.col("large"), F.xxhash64("node", F.get("tokens", F.lit(level)))).otherwise(F.col("node"))).drop("large")
+    rows = rows.drop("tokens")
+    return rows.join(large, "node", "left_anti"), rows.join(large, "node", "left_semi"), pairs
+
+
+def likely(leaves: DataFrame, percent: int) -> DataFrame:
+    """The documents (node, doc_id, n) whose sketch is like that of another one in their node."""
+
+    def search(table: pa.Table) -> pa.Table:
+        node, n = (table[c].to_numpy() for c in ("node", "n"))
+        sketch = text_bytes(table["sketch"].combine_chunks())[0].reshape(len(node), -1)
+        found, at, apart = np.zeros(len(node), bool), np.arange(len(node)), 0
+        while len(at):  # each document with the one that lies 1, 2, 3, ... places after it
+            apart += 1
+            at = at[at + apart < len(node)]
+            at = at[node[at] == node[at + apart]]
+            near = at[~(found[at] & found[at + apart])]
+            alike = (sketch[near] == sketch[near + apart]).sum(axis=1) >= SKETCH_SHARE * sketch.shape[1]
+            x, y = n[near], n[near + apart]
+            near = near[alike & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))]
+            found[near] = found[near + apart] = True
+        return table.select(["node", "doc_id", "n"]).filter(pa.array(found))
 
-def meeting(classes: DataFrame, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """The nodes with two or more documents: node, smallest, doc_id, n.  Every ``depth``-th function makes nodes."""
-    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    rows = rows.select("doc_id", "n", F.xxhash64("tree", F.get("least", F.col("tree") * depth)).alias("node"))
-    # Settled apart, so that the join can split the rows of a very large node over tasks.
-    sizes = settle(rows.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("smallest")).where("size > 1"))
-    return rows.join(sizes, "node").select("node", "smallest", "doc_id", "n")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            table = pa.concat_tables([t for t in (held, batch and pa.Table.from_batches([batch])) if t is not None and t.num_rows] or [none])
+            cut = table.num_rows
+            if batch is not None and cut:  # the last node may go on in the next batch
+                node = table["node"].to_numpy()
+                cut = int(np.searchsorted(node, node[-1]))
+            held = table.slice(cut)
+            if cut:
+                yield from search(table.slice(0, cut)).to_batches()
+
+    kind = leaves.schema["doc_id"].dataType.simpleString()
+    none = pa.table({"node": pa.array([], pa.int64())})
+    ordered = leaves.select("node", "doc_id", "n", "sketch").repartition("node").sortWithinPartitions("node")
+    return ordered.mapInArrow(run, f"node long, doc_id {kind}, n long")
 
 
 def blocks(count: Column, weight: Column, small: int, light: int) -> Column:
@@ -145,15 +205,26 @@ def compare_all(percent: int):
     return run
 
 
-def confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have ``100 * common >= percent * union``."""
-    def of(df: DataFrame, side: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}") for c in df.columns])
+def of(df: DataFrame, side: str) -> DataFrame:
+    """``df`` with doc_id named ``side`` and that name behind all others."""
+    return df.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}") for c in df.columns])
 
-    pairs = pairs.distinct().join(of(sketches, "b"), "b").join(of(sketches, "a"), "a")
-    same = F.size(F.filter(F.zip_with("least_a", "least_b", lambda x, y: x == y), lambda x: x))
-    pairs = pairs.where((same >= SKETCH_SHARE * F.size("least_a"))
-                        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
+
+def promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes (n_a, n_b) and sketches allow a link."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (text_bytes(c)[0].reshape(batch.num_rows, -1) for c in batch.columns[2:])
+                yield batch.select([0, 1]).filter(pa.array((x == y).sum(axis=1) >= SKETCH_SHARE * x.shape[1]))
+
+    sized = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return sized.select("a", "b", "sketch_a", "sketch_b").mapInArrow(check, pairs.select("a", "b").schema)
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have ``100 * common >= percent * union``."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,9 +276,18 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     docs = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
     signed = settle(signatures(docs, trees * depth))
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("least").alias("least")))
-    met = settle(meeting(classes.select("doc_id", "n", "least"), trees, depth))
-    ids = met.select("doc_id").distinct()
+               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("least").alias("least"), F.first("sketch").alias("sketch")))
+    classes = settle(classes)
+    leaves, large, hubs = branch(classes, trees, depth, small)
+    met = settle(likely(leaves, percent).unionAll(large.select("node", "doc_id", "n")))
+    smallest = met.groupBy("node").agg(F.min("doc_id").alias("a"))
+    first = met.join(smallest, "node").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a != b").select("a", "b")
+    sized = classes.select("doc_id", "n", "sketch")
+    pairs = promising(first.join(of(sized, "b"), "b").join(of(sized, "a"), "a"), percent)
+    for more in hubs:
+        pairs = pairs.unionAll(promising(more, percent))
+    pairs = settle(pairs.distinct())
+    ids = met.select("doc_id").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 1):
@@ -222,18 +302,15 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     if not signed.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
         sets = sets.dropDuplicates(["doc_id"])
     sets = settle(sets)
-    sketches = settle(classes.select("doc_id", "n", "least").join(ids, "doc_id"))
-
-    first = met.where("doc_id != smallest").select(F.col("smallest").alias("a"), F.col("doc_id").alias("b"))
-    links = settle(confirm(first, sketches, sets, percent))
+    links = settle(confirm(pairs, sets, percent))
     found = components(links)
 
     def apart() -> tuple[DataFrame, DataFrame]:
         """Documents with their components, and the nodes where several components are left.
 
-        The smallest document has met all others of its node.  Nodes of different functions with the same documents count once.
+        Nodes of different trees with the same documents count once.
         """
-        placed = met.where("doc_id != smallest").join(found, "doc_id", "left").select("node", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+        placed = met.join(found, "doc_id", "left").select("node", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
         nodes = (placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
                                             blocks(F.count("*"), F.sum("n"), small, LIGHT).alias("blocks"))
                  .where("low != high").groupBy("members").agg(F.min(F.struct("node", "blocks")).alias("kept")).select("kept.*"))
