@@ -81,43 +81,46 @@ def signatures(docs: DataFrame, functions: int = TREES * DEPTH) -> DataFrame:
         run, f"doc_id {kind}, n_shingles long, set_hash long, least array<int>, sketch binary")
 
 
-def branch(classes: DataFrame, trees: int = TREES, depth: int = DEPTH, small: int = SMALL) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """The leaves of all trees (node, doc_id, n, sketch): those of ``small`` documents at most, and the larger ones of the last level.
+def sent(df: DataFrame) -> DataFrame:
+    """A settled table for a join: sent to every task while it is small enough for that, else left to a shuffle."""
+    return F.broadcast(df) if df.count() <= SENT_IDS else df
 
-    Also pairs (a, b) of a few documents of each node that branched with all others in it, with their sizes and sketches.
+
+def branch(classes: DataFrame, trees: int = TREES, depth: int = DEPTH, small: int = SMALL) -> tuple[DataFrame, DataFrame]:
+    """The leaves of all trees, and pairs (a, b) of a few documents of each node that branched with all others in it.
+
+    A leaf's documents (node, doc_id, n, sketch, large) are ``small`` in number, or else ``large`` and on the last level.
     """
-    tokens = F.slice("least", F.col("tree") * depth + 1, F.lit(depth))
-    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn("tokens", tokens)
-    rows = rows.select("doc_id", "n", "sketch", "tokens", F.xxhash64("tree", F.get("tokens", F.lit(0))).alias("node"))
-    whole = F.struct("doc_id", "n", "sketch")
-    some = F.array(*[F.min_by(whole, F.xxhash64("doc_id", F.lit(i))) for i in range(HUBS)])
-    pairs = []
-    for level in range(1, depth + 1):
-        large = settle(rows.groupBy("node").count().where(F.col("count") > small).select("node"))
-        if level == depth or large.isEmpty():
-            break
-        hubs = settle(rows.join(large, "node").groupBy("node").agg(F.array_distinct(some).alias("hubs")))
-        met = rows.join(hubs, "node").select(whole.alias("x"), F.explode("hubs").alias("y"))
-        low = F.col("x.doc_id") < F.col("y.doc_id")
-        met = met.where("x.doc_id != y.doc_id").select(F.when(low, F.col("x")).otherwise(F.col("y")).alias("x"), F.when(low, F.col("y")).otherwise(F.col("x")).alias("y"))
-        pairs.append(met.select(*[F.col(f"{x}.{c}").alias(f"{c}_{name}" if c != "doc_id" else name) for c in ("doc_id", "n", "sketch") for x, name in (("x", "a"), ("y", "b"))]))
-        rows = rows.join(hubs.select("node", F.lit(True).alias("large")), "node", "left").withColumn(
-            "node", F.when(F.col("large"), F.xxhash64("node", F.get("tokens", F.lit(level)))).otherwise(F.col("node"))).drop("large")
-    rows = rows.drop("tokens")
-    return rows.join(large, "node", "left_anti"), rows.join(large, "node", "left_semi"), pairs
+    at = F.col("tree") * depth
+    paths = [F.xxhash64("tree", *[F.get("least", at + i) for i in range(level + 1)]) for level in range(depth)]
+    rows = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    nodes = rows.select("doc_id", F.explode(F.array(*paths)).alias("node"))
+    large = settle(nodes.groupBy("node").count().where(F.col("count") > small).select("node"))
+    few = sent(large)
+    crowded = settle(nodes.join(few, "node"))
+    hubs = crowded.groupBy("node").agg(F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(HUBS)])).alias("hubs"))
+    pairs = crowded.join(sent(settle(hubs)), "node").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub").select(
+        F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+    rows = rows.select("doc_id", "n", "sketch", *[p.alias(f"path_{i}") for i, p in enumerate(paths)])
+    for i in range(depth):
+        rows = rows.join(few.select(F.col("node").alias(f"path_{i}"), F.lit(True).alias(f"large_{i}")), f"path_{i}", "left")
+    node = F.coalesce(*[F.when(F.col(f"large_{i}").isNull(), F.col(f"path_{i}")) for i in range(depth - 1)], F.col(f"path_{depth - 1}"))
+    crowd = F.forall(F.array(*[F.col(f"large_{i}") for i in range(depth)]), lambda x: x.isNotNull())
+    return rows.select(node.alias("node"), "doc_id", "n", "sketch", crowd.alias("large")), pairs
 
 
 def likely(leaves: DataFrame, percent: int) -> DataFrame:
-    """The documents (node, doc_id, n) whose sketch is like that of another one in their node."""
+    """The documents (node, doc_id, n) whose sketch is like that of another one in their node, and all of large leaves."""
 
     def search(table: pa.Table) -> pa.Table:
         node, n = (table[c].to_numpy() for c in ("node", "n"))
         sketch = text_bytes(table["sketch"].combine_chunks())[0].reshape(len(node), -1)
-        found, at, apart = np.zeros(len(node), bool), np.arange(len(node)), 0
+        large = table["large"].to_numpy()
+        found, at, apart = large.copy(), np.arange(len(node)), 0
         while len(at):  # each document with the one that lies 1, 2, 3, ... places after it
             apart += 1
             at = at[at + apart < len(node)]
-            at = at[node[at] == node[at + apart]]
+            at = at[(node[at] == node[at + apart]) & ~large[at]]
             near = at[~(found[at] & found[at + apart])]
             alike = (sketch[near] == sketch[near + apart]).sum(axis=1) >= SKETCH_SHARE * sketch.shape[1]
             x, y = n[near], n[near + apart]
@@ -132,14 +135,16 @@ def likely(leaves: DataFrame, percent: int) -> DataFrame:
             cut = table.num_rows
             if batch is not None and cut:  # the last node may go on in the next batch
                 node = table["node"].to_numpy()
-                cut = int(np.searchsorted(node, node[-1]))
+                cut = cut if table["large"][-1].as_py() else int(np.searchsorted(node, node[-1]))
             held = table.slice(cut)
             if cut:
                 yield from search(table.slice(0, cut)).to_batches()
 
     kind = leaves.schema["doc_id"].dataType.simpleString()
     none = pa.table({"node": pa.array([], pa.int64())})
-    ordered = leaves.select("node", "doc_id", "n", "sketch").repartition("node").sortWithinPartitions("node")
+    # Large leaves need no search, so their documents are spread over all tasks.
+    spread = F.when(F.col("large"), F.xxhash64("doc_id")).otherwise(F.col("node"))
+    ordered = leaves.select("node", "doc_id", "n", "sketch", "large").repartition(spread).sortWithinPartitions("node")
     return ordered.mapInArrow(run, f"node long, doc_id {kind}, n long")
 
 
@@ -278,15 +283,13 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("least").alias("least"), F.first("sketch").alias("sketch")))
     classes = settle(classes)
-    leaves, large, hubs = branch(classes, trees, depth, small)
-    met = settle(likely(leaves, percent).unionAll(large.select("node", "doc_id", "n")))
+    leaves, hubs = branch(classes, trees, depth, small)
+    met = settle(likely(leaves, percent))
     smallest = met.groupBy("node").agg(F.min("doc_id").alias("a"))
     first = met.join(smallest, "node").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a")).where("a != b").select("a", "b")
     sized = classes.select("doc_id", "n", "sketch")
-    pairs = promising(first.join(of(sized, "b"), "b").join(of(sized, "a"), "a"), percent)
-    for more in hubs:
-        pairs = pairs.unionAll(promising(more, percent))
-    pairs = settle(pairs.distinct())
+    pairs = hubs.unionAll(first).distinct().join(of(sized, "b"), "b").join(of(sized, "a"), "a")
+    pairs = settle(promising(pairs, percent))
     ids = met.select("doc_id").unionAll(pairs.select("a")).unionAll(pairs.select("b")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,8 +300,7 @@ def group_near_copies(docs: DataFrame, percent: int = 75, trees: int = TREES, de
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Texts stay where they are while the ids to look for are few enough to go to every task.
-    some = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    sets = docs.join(some, "doc_id").mapInArrow(full, f"doc_id {kind}, shingles binary")
+    sets = docs.join(sent(ids), "doc_id").mapInArrow(full, f"doc_id {kind}, shingles binary")
     if not signed.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
         sets = sets.dropDuplicates(["doc_id"])
     sets = settle(sets)
