@@ -138,4 +138,4 @@ def taken_words(placed: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all documents takes."""
     placed, plan = mix(read(spark, data_dir, "documents", "doc_id", "text", "source"))
-    return taken_words(placed, plan)
+    return taken_words(placed, plan).select("doc_id", "size", "source_size", "target", "taken", "source")

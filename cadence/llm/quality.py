@@ -132,4 +132,5 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = R
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     docs = read(spark, data_dir, "documents", "doc_id", "text")
-    return apply_rules(docs).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return apply_rules(docs).select(*first, "n_stop_words", "n_lines", "failed_rules")
