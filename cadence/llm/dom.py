@@ -2,12 +2,15 @@
 
 ``parse`` gives a tree of block elements.  Text of inline elements belongs to the block around
 them; scripts, styles and comments are left out; tags that HTML closes by itself are closed.
-Elements nested deeper than ``DEEPEST`` join the block at that depth, so no page is too deep.
+Elements nested deeper than ``DEEPEST`` put their text into the element at that depth, each block still
+apart from the next, so no page is too deep.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 DEEPEST = 60
@@ -33,44 +36,72 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl
 class Node:
     """A block element; ``items`` has its texts and child nodes in order."""
 
-    __slots__ = ("tag", "marks", "inline", "items", "link_chars")
+    __slots__ = ("tag", "marks", "inline", "items", "link_chars", "depth")
 
-    def __init__(self, tag: str, marks: frozenset[str] = frozenset(), inline: bool = False):
-        self.tag, self.marks, self.inline = tag, marks, inline
+    def __init__(self, tag: str, marks: frozenset[str] = frozenset(), inline: bool = False, depth: int = 0):
+        self.tag, self.marks, self.inline, self.depth = tag, marks, inline, depth
         self.items: list[str | Node] = []
         self.link_chars = 0
 
 
+class Block:
+    """An open block element, the node that takes its text, and the inline elements open in it."""
+
+    __slots__ = ("tag", "node", "inline", "inline_tags")
+
+    def __init__(self, tag: str, node: Node):
+        self.tag, self.node = tag, node
+        self.inline: list[tuple[str, Node]] = []
+        self.inline_tags: Counter[str] = Counter()
+
+    def current(self) -> Node:
+        return self.inline[-1][1] if self.inline else self.node
+
+    def close_inline(self, tag: str) -> None:
+        if self.inline_tags[tag]:
+            last = None
+            while last != tag:
+                last = self.inline.pop()[0]
+                self.inline_tags[last] -= 1
+
+
 def marks_of(attributes: str) -> frozenset[str]:
-    """Lower-case words in an element's class, id and role, and "hidden"."""
+    """The names in an element's class, id and role in lower case, such as ``cookie-notice``, and "hidden"."""
     found: set[str] = set()
     for name, value in _MARK.findall(attributes):
         if name.lower() == "hidden":
             found.add("hidden")
-        found.update(w.lower() for w in _WORDS.findall(value))
-    return frozenset(found)
+        found.update("-".join(_WORDS.findall(token)).lower() for token in value.strip("\"'").split())
+    return frozenset(found - {""})
 
 
-def parse(html: str, standing_out: frozenset[str] = frozenset()) -> Node:
-    """The tree of ``html``; inline elements with a mark in ``standing_out`` are nodes of their own."""
+def parse(html: str, stands_out: Callable[[str, frozenset[str]], bool] = lambda tag, marks: False) -> Node:
+    """The tree of ``html``; inline elements for which ``stands_out`` holds are nodes of their own."""
     root = Node("#page")
-    open_: list[tuple[str, Node]] = [("#page", root)]
+    blocks = [Block("#page", root)]
+    open_tags: Counter[str] = Counter()
     at, links, end = 0, 0, len(html)
 
     def say(text: str) -> None:
         if text:
-            node = open_[-1][1]
+            node = blocks[-1].current()
             text = unescape(text) if "&" in text else text
             node.items.append(text)
             if links:
                 node.link_chars += len(text)
 
-    def close(tags: set[str] | frozenset[str], stops: set[str] | frozenset[str]) -> None:
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i][0] in tags:
-                del open_[i:]
+    def close(tags: set[str], stops: set[str]) -> None:
+        """Close the innermost block of ``tags`` and all in it, unless one of ``stops`` lies in between."""
+        if not any(open_tags[t] for t in tags):
+            return
+        for i in range(len(blocks) - 1, 0, -1):
+            if blocks[i].tag in tags:
+                open_tags.subtract(b.tag for b in blocks[i:])
+                del blocks[i:]
+                if blocks[-1].node.depth >= DEEPEST:
+                    blocks[-1].node.items.append(Node("hr"))
                 return
-            if open_[i][0] in stops:
+            if blocks[i].tag in stops:
                 return
 
     while at < end:
@@ -83,10 +114,14 @@ def parse(html: str, standing_out: frozenset[str] = frozenset()) -> Node:
         tag = (m[2] or m[5] or "").lower()
         if not tag:
             continue
+        block = tag in BLOCKS
         if m[1] or m[4]:
+            if block:
+                close({tag}, set())
+            else:
+                blocks[-1].close_inline(tag)
             if tag == "a":
                 links = max(0, links - 1)
-            close({tag}, set() if tag in BLOCKS else BLOCKS)
             continue
         if tag in RAW:
             stop = re.compile(rf"</{tag}(?=[\s/>]|\Z)[^>]*>?", re.I).search(html, at)
@@ -94,25 +129,30 @@ def parse(html: str, standing_out: frozenset[str] = frozenset()) -> Node:
             continue
         if tag in VOID:
             if tag == "br":
-                open_[-1][1].items.append(" ")
+                blocks[-1].current().items.append(" ")
             elif tag == "hr":
-                open_[-1][1].items.append(Node("hr"))
+                blocks[-1].current().items.append(Node("hr"))
             continue
         if tag == "a":
             links += 1
-        block = tag in BLOCKS
         attributes = m[3] or m[6] or ""
         marks = marks_of(attributes) if attributes.strip() else frozenset()
         if block:
             if tag in CLOSES:
                 close(*CLOSES[tag])
-            else:
-                close({"p"}, BLOCKS - {"p"})
+            elif blocks[-1].tag == "p":
+                close({"p"}, set())
             links = 0
-        if (block or marks & standing_out) and len(open_) < DEEPEST:
-            node = Node(tag, marks, not block)
-            open_[-1][1].items.append(node)
-            open_.append((tag, node))
-        elif len(open_) < 4 * DEEPEST:
-            open_.append((tag, open_[-1][1]))
+        node = around = blocks[-1].current()
+        if (block or stands_out(tag, marks)) and around.depth < DEEPEST:
+            node = Node(tag, marks, not block, around.depth + 1)
+            around.items.append(node)
+        elif block:
+            around.items.append(Node("hr"))
+        if block:
+            blocks.append(Block(tag, node))
+            open_tags[tag] += 1
+        else:
+            blocks[-1].inline.append((tag, node))
+            blocks[-1].inline_tags[tag] += 1
     return root

@@ -33,13 +33,21 @@ from cadence.llm.texts import read, settle
 APART = frozenset(["aside", "dialog", "footer", "form", "fieldset", "head", "menu", "nav", "button", "select", "noscript",
                    "template", "svg", "object"])
 APART_OUTSIDE = APART | {"header"}
-#: Words in class, id or role that mark an element as something else than main text.
+#: Words in class, id or role that hint at something else than main text, wherever they stand in a name.
 MARKS = frozenset([
-    "ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "copyright", "disqus", "footer", "hidden", "login", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "promoted", "recommended",
-    "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"])
-MARKS_OUTSIDE = MARKS | {"header", "masthead"}
+    "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
+    "disqus", "footer", "nav", "navbar", "navigation", "newsletter", "pagination", "popup", "promo", "sidebar", "sponsored",
+    "subscribe"])
+#: Words with other uses as well (``overflow-hidden``, ``search-engines``): they count only in names made of such hints
+#: and of words for parts of a layout.
+LOOSE_MARKS = frozenset([
+    "alert", "banner", "consent", "copyright", "hidden", "login", "menu", "modal", "notice", "notices", "pager", "promoted",
+    "recommended", "related", "search", "share", "sharing", "social", "sponsor", "toolbar", "widget"])
+OUTSIDE_MARKS = frozenset(["header", "masthead"])
+LAYOUT = frozenset([
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "item",
+    "items", "left", "link", "links", "list", "main", "media", "outer", "page", "panel", "post", "posts", "right", "section",
+    "site", "stories", "text", "top", "wrap", "wrapper"])
 #: Elements that may hold the main text as a whole.
 HOLDERS = frozenset(["#page", "html", "body", "div", "section", "center", "table", "tbody", "tr", "td"])
 #: Equal neighbours from which such elements count as records.
@@ -48,37 +56,72 @@ RECORDS = 4
 ALONE = frozenset(["button", "select", "noscript", "template", "svg", "object"])
 #: Pages on which a text must be the same to count as template.
 SAME_ON = 3
+#: Share of a main text above which constant texts show that pages are copies of each other, not what their template is.
+COPIES = 0.3
 #: Total size of wrappers, in bytes, up to which every task gets all of them.
 SMALL_TABLE = 32 << 20
 GROUPS = 64
 
 
+def hints(name: str, inside: bool) -> bool:
+    """Whether a class, id or role hints at something else than main text."""
+    words = set(name.split("-"))
+    loose = LOOSE_MARKS if inside else LOOSE_MARKS | OUTSIDE_MARKS
+    return not words.isdisjoint(MARKS) or (not words.isdisjoint(loose) and words <= loose | LAYOUT)
+
+
+def stands_out(tag: str, marks: frozenset[str]) -> bool:
+    return tag in ALONE or any(hints(m, True) for m in marks)
+
+
 class Slot:
-    """An element of a template: what was aligned there on how many pages."""
+    """An element of a template: what was aligned there on how many pages.
+
+    ``same`` has the checksum and length of each text that all these pages have there.
+    """
 
-    __slots__ = ("label", "pages", "text", "chars", "links", "children", "keep", "nodes")
+    __slots__ = ("label", "pages", "same", "chars", "links", "children", "keep", "nodes")
 
-    def __init__(self, label: str, pages: int, text: int | None, chars: int, links: int, children: list[Slot]):
-        self.label, self.pages, self.text, self.chars, self.links = label, pages, text, chars, links
+    def __init__(self, label: str, pages: int, same: dict[int, int], chars: int, links: int, children: list[Slot]):
+        self.label, self.pages, self.same, self.chars, self.links = label, pages, same, chars, links
         self.children, self.keep = children, False
         self.nodes: list[Node] = []
 
+    def template(self) -> dict[int, int]:
+        """The texts that belong to the template."""
+        return self.same if self.pages >= SAME_ON else {}
+
+    def varying(self) -> int:
+        """Characters of all pages' texts here that are not the template's."""
+        return self.chars - self.pages * sum(self.template().values())
+
     def dump(self) -> list:
-        return [self.label, self.pages, self.text, self.chars, self.links, int(self.keep), [c.dump() for c in self.children]]
+        return [self.label, self.pages, [*self.same.items()], self.chars, self.links, int(self.keep), [c.dump() for c in self.children]]
 
     @classmethod
     def load(cls, data: list) -> Slot:
-        slot = cls(*data[:5], [cls.load(c) for c in data[6]])
+        slot = cls(data[0], data[1], dict(data[2]), data[3], data[4], [cls.load(c) for c in data[6]])
         slot.keep = bool(data[5])
         return slot
 
 
+def own_text(node: Node) -> str:
+    return " ".join("".join(x for x in node.items if isinstance(x, str)).split())
+
+
+def checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
 def label_of(node: Node) -> str:
-    return " ".join([node.tag, *sorted(m for m in node.marks if not m.isdigit())])
+    return " ".join([node.tag, *sorted(node.marks)])
 
 
 def outline(page: Node) -> Slot:
-    """The slots of one page; neighbours of the same form, such as paragraphs, share one."""
+    """The slots of one page; neighbours of the same form, such as paragraphs, share one.
+
+    Pages that declare their main text by an element are aligned apart from those that don't.
+    """
     def shape(node: Node) -> tuple:
         inner = []
         for item in node.items:
@@ -95,13 +138,15 @@ def outline(page: Node) -> Slot:
 
     def build(alike: list[tuple]) -> Slot:
         nodes = [node for _, node, _ in alike]
-        text = " ".join(" ".join("".join(x for x in n.items if isinstance(x, str)).split()) for n in nodes)
-        slot = Slot(label_of(nodes[0]), 1, crc32(text.encode("utf-8", "replace")), len(text.strip()), sum(n.link_chars for n in nodes),
+        texts = [text for n in nodes if (text := own_text(n))]
+        slot = Slot(label_of(nodes[0]), 1, {checksum(t): len(t) for t in texts}, sum(map(len, texts)), sum(n.link_chars for n in nodes),
                     [build([x for _, _, inner in alike for x in inner[k][1]]) for k in range(len(alike[0][2]))])
         slot.nodes = nodes
         return slot
 
-    return build([shape(page)])
+    found = build([shape(page)])
+    found.label = " ".join([found.label, *(tag for tag in ("article", "main") if declared(found, tag))][:2])
+    return Slot("#host", 1, {}, 0, 0, [found])
 
 
 def align(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[int, int]]]:
@@ -134,7 +179,7 @@ def merge(base: Slot, other: Slot) -> Slot:
     base.pages += other.pages
     base.chars += other.chars
     base.links += other.links
-    base.text = base.text if base.text == other.text else None
+    base.same = {k: n for k, n in base.same.items() if k in other.same}
     partner = {j: i for i, j in align(base.children, other.children)[1]}
     children, at = [], 0
     for j, child in enumerate(other.children):
@@ -149,40 +194,58 @@ def merge(base: Slot, other: Slot) -> Slot:
     return base
 
 
-def apart(slot: Slot, inside: bool) -> bool:
+def apart(slot: Slot, inside: bool, by_name: bool = True) -> bool:
     tag, *marks = slot.label.split(" ")
     if tag in ("#page", "html", "body", "main"):  # their classes tell of the page's layout, not of a role
         return False
-    return tag in (APART if inside else APART_OUTSIDE) or not (MARKS if inside else MARKS_OUTSIDE).isdisjoint(marks)
+    return tag in (APART if inside else APART_OUTSIDE) or (by_name and any(hints(m, inside) for m in marks))
+
 
+def declared(slot: Slot, tag: str, by_name: bool = True) -> list[Slot]:
+    """The outermost ``tag`` elements that may hold main text."""
+    if slot.label.split(" ")[0] == tag:
+        return [slot]
+    return [x for c in slot.children if not apart(c, False, by_name) for x in declared(c, tag, by_name)]
 
-def choose(template: Slot) -> Slot:
-    """Set ``keep`` on the slots that hold main text."""
+
+def choose(template: Slot, by_name: bool = True) -> Slot:
+    """Set ``keep`` on the slots that hold main text; with ``by_name`` false, class, id and role count for nothing."""
     def weight(slot: Slot) -> int:
-        own = 0 if slot.text is not None and slot.pages >= SAME_ON else slot.chars
-        return own + sum(weight(c) for c in slot.children if not apart(c, False))
+        return slot.varying() + sum(weight(c) for c in slot.children if not apart(c, False, by_name))
+
+    def mark(slot: Slot, sure: bool) -> tuple[int, int]:
+        """Characters of main text in ``slot``, and those of them that are constant."""
+        slot.keep = sure or not slot.links > 0.6 * slot.chars > 0
+        total, constant = (slot.chars, slot.chars - slot.varying()) if slot.keep else (0, 0)
+        for c in slot.children:
+            if not apart(c, True, by_name):
+                more = mark(c, sure)
+                total, constant = total + more[0], constant + more[1]
+        return total, constant
 
-    def declared(slot: Slot, tag: str) -> list[Slot]:
-        if slot.label.split(" ")[0] == tag:
-            return [slot]
-        return [x for c in slot.children if not apart(c, False) for x in declared(c, tag)]
+    def forget(slot: Slot) -> None:
+        slot.same = {}
+        for c in slot.children:
+            forget(c)
 
-    def mark(slot: Slot, sure: bool) -> None:
-        template_text = slot.text is not None and slot.pages >= SAME_ON
-        slot.keep = sure or not (template_text or slot.links > 0.6 * slot.chars > 0)
+    def trim(slot: Slot) -> None:
+        slot.same = slot.template() if slot.keep else {}
         for c in slot.children:
-            if not apart(c, True):
-                mark(c, sure)
-
-    roots = declared(template, "article") or declared(template, "main")
-    for root in roots:
-        mark(root, True)
-    if not roots:
-        root = template
-        while heavy := [c for c in root.children if c.label.split(" ")[0] in HOLDERS and not apart(c, False)
+            trim(c)
+
+    for root in template.children:
+        roots = declared(root, "article", by_name) or declared(root, "main", by_name)
+        for holder in roots:
+            total, constant = mark(holder, True)
+            if constant > COPIES * total:
+                forget(holder)
+        if roots:
+            continue
+        while heavy := [c for c in root.children if c.label.split(" ")[0] in HOLDERS and not apart(c, False, by_name)
                         and weight(c) > 0.7 * weight(root)]:
             root = heavy[0]
         mark(root, False)
+    trim(template)
     return template
 
 
@@ -193,7 +256,8 @@ def blocks(outlined: Slot, wrapper: Slot) -> list[str]:
     def follow(slot: Slot, to: Slot | None, keep: bool) -> None:
         keep = to.keep if to else keep and not apart(slot, True)
         if keep:
-            kept.update(map(id, slot.nodes))
+            constant = to.template() if to else {}
+            kept.update(id(n) for n in slot.nodes if not constant or checksum(own_text(n)) not in constant)
         partner = dict(align(slot.children, to.children)[1]) if to else {}
         for i, child in enumerate(slot.children):
             follow(child, to.children[partner[i]] if i in partner else None, keep)
@@ -214,15 +278,16 @@ def blocks(outlined: Slot, wrapper: Slot) -> list[str]:
                 say(item)
                 out.append([])
 
-    say(outlined.nodes[0])
+    say(outlined.children[0].nodes[0])
     return [text for text in (" ".join("".join(x).split()) for x in out) if text]
 
 
 def main_text(html: str, wrapper: Slot | None = None) -> str:
     """The main text of one page, one block a line."""
-    page = outline(parse(html, MARKS | ALONE))
+    tree = parse(html, stands_out)
+    page = outline(tree)
     found = blocks(page, wrapper) if wrapper else []
-    return "\n".join(found or blocks(page, choose(outline(parse(html, MARKS | ALONE)))))
+    return "\n".join(found or blocks(page, choose(outline(tree))) or blocks(page, choose(outline(tree), by_name=False)))
 
 
 def host(url: Column) -> Column:
@@ -241,7 +306,7 @@ def induce(pages: DataFrame) -> DataFrame:
         known: dict[str, Slot] = {}
         for batch in batches:
             for name, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                page = outline(parse(html.as_py() or "", MARKS | ALONE))
+                page = outline(parse(html.as_py() or "", stands_out))
                 known[name] = merge(known[name], page) if name in known else page
                 known[name].nodes = []
         yield pa.RecordBatch.from_arrays(

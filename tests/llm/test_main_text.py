@@ -16,6 +16,11 @@ PLAIN = '<div class="menu"><a href=1>x</a></div><div><h2>T</h2><p>One <b>two</b>
     ("<article>" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "</article>", "deep"),
     ("<body class='has-sidebar nav-open'><main class=search><article>text</article><article class=comment>no</article></main>", "text"),
     ("<article><style>no</ style></style>yes<script>no", "yes"),
+    ("<article>" + "<div>" * 300 + "deep<p>er" + "</div>" * 300 + "<p>after</p></article>", "deep\ner\nafter"),
+    ("<article><p class='overflow-hidden'>a</p><p id=search-engines>b</p><p class='share-buttons'>no</p></article>", "a\nb"),
+    ("<div class='elementor-widget-container'><article>kept</article></div>", "kept"),
+    ("<div class='no-sidebar'><article>kept</article></div>", "kept"),
+    ("<article><b>a<div>b</b> c</div> d</b> e</article>", "a\nb c\nd e"),
 ])
 def test_single_pages(html, text):
     assert main_text(html) == text
@@ -35,18 +40,26 @@ def test_texts_that_a_host_repeats_are_template(spark):
     got = sorted((r.page_id, r.text) for r in extract(df).collect())
     assert len(got) == len(rows)
     texts = dict(got)
+    assert texts[0] == "story 0 " + " ".join(["word"] * 30)
     assert texts[90] == "" and texts[92] == "only page" and texts[91] == "other layout"
     assert extract(df.limit(0)).count() == 0
 
 
-def test_wrapper_drops_constant_slots():
-    from cadence.llm.main_text import ALONE, MARKS, choose, merge, outline
+def extracted(spark, pages):
+    df = spark.createDataFrame([(i, f"http://a.example.com/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return {r.page_id: r.text for r in extract(df.repartition(3)).collect()}
 
-    pages = [page(i, f"story {i} " + "word " * 30) for i in range(6)]
-    wrapper = None
-    for html in pages:
-        seen = outline(parse(html, MARKS | ALONE))
-        wrapper = merge(wrapper, seen) if wrapper else seen
-    choose(wrapper)
-    assert "Site name" not in main_text(pages[2], wrapper)
-    assert main_text(pages[2], wrapper).startswith("story 2 word")
+
+def test_constant_texts_inside_articles_are_template(spark):
+    bodies = [[f"story {i} part {k} " + "word " * (5 + i) for k in range(1 + i % 3)] for i in range(8)]
+    pages = ["<nav>menu</nav><article><h1>Title %d</h1>%s<p>Join our club today</p><div>Read on</div></article>"
+             % (i, "".join(f"<p>{p}</p>" for p in body)) for i, body in enumerate(bodies)]
+    assert extracted(spark, pages) == {
+        i: "\n".join([f"Title {i}", *map(str.strip, body)]) for i, body in enumerate(bodies)}
+
+
+def test_pages_that_copy_each_other_keep_their_text(spark):
+    shared = "".join(f"<p>shared paragraph {k}</p>" for k in range(6))
+    pages = [f"<article>{shared}<p>own {i}</p></article>" for i in range(5)]
+    texts = extracted(spark, pages)
+    assert all(texts[i].split("\n") == [f"shared paragraph {k}" for k in range(6)] + [f"own {i}"] for i in range(5))
