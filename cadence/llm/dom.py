@@ -9,7 +9,7 @@ apart from the next, so no page is too deep.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable
 from html import unescape
 
@@ -52,7 +52,7 @@ class Block:
     def __init__(self, tag: str, node: Node):
         self.tag, self.node = tag, node
         self.inline: list[tuple[str, Node]] = []
-        self.inline_tags: Counter[str] = Counter()
+        self.inline_tags: defaultdict[str, int] = defaultdict(int)
 
     def current(self) -> Node:
         return self.inline[-1][1] if self.inline else self.node
@@ -79,7 +79,7 @@ def parse(html: str, stands_out: Callable[[str, frozenset[str]], bool] = lambda
     """The tree of ``html``; inline elements for which ``stands_out`` holds are nodes of their own."""
     root = Node("#page")
     blocks = [Block("#page", root)]
-    open_tags: Counter[str] = Counter()
+    open_tags: defaultdict[str, int] = defaultdict(int)
     at, links, end = 0, 0, len(html)
 
     def say(text: str) -> None:
@@ -92,11 +92,12 @@ def parse(html: str, stands_out: Callable[[str, frozenset[str]], bool] = lambda
 
     def close(tags: set[str], stops: set[str]) -> None:
         """Close the innermost block of ``tags`` and all in it, unless one of ``stops`` lies in between."""
-        if not any(open_tags[t] for t in tags):
+        if not sum(open_tags[t] for t in tags):
             return
         for i in range(len(blocks) - 1, 0, -1):
             if blocks[i].tag in tags:
-                open_tags.subtract(b.tag for b in blocks[i:])
+                for b in blocks[i:]:
+                    open_tags[b.tag] -= 1
                 del blocks[i:]
                 if blocks[-1].node.depth >= DEEPEST:
                     blocks[-1].node.items.append(Node("hr"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import pandas as pd
@@ -63,6 +64,7 @@ SMALL_TABLE = 32 << 20
 GROUPS = 64
 
 
+@lru_cache(100_000)
 def hints(name: str, inside: bool) -> bool:
     """Whether a class, id or role hints at something else than main text."""
     words = set(name.split("-"))

@@ -255,7 +255,7 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return pack_table(read(spark, data_dir, "documents", "doc_id", "text"), tokenizer)
 
 
-def pack_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize and pack the rows of a documents table."""
+def pack_table(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Tokenize and pack the rows of a documents table; ``with_ids`` adds each piece's token ids."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(settle(tokenize(docs, tokenizer)))
+    return pack(settle(tokenize(docs, tokenizer, with_ids=with_ids)))
