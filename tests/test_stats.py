@@ -32,3 +32,11 @@ def test_bracketed_grouped_quantiles_are_exact(spark, values):
         want = np.percentile(sub, [p * 100 for p in PROBS], method="linear")
         assert out[g]["n"] == len(sub)
         assert np.allclose([out[g][f"q{i}"] for i in range(len(PROBS))], want, rtol=0, atol=1e-9)
+
+
+def test_running_totals_over_partitions(spark):
+    from cadence.operators.ordering import running_totals
+
+    rows = [(i * 37 % 101, i % 5) for i in range(101)]
+    got = {r.k: r.total for r in running_totals(spark.createDataFrame(rows, "k int, c long"), ["k"], "c", "total").collect()}
+    assert got == {k: sum(c for other, c in rows if other <= k) for k, _ in rows}
