@@ -1,5 +1,7 @@
 import numpy as np
+import pandas as pd
 
+from cadence.operators import impute
 from cadence.operators.impute import knn_impute
 
 
@@ -30,3 +32,18 @@ def test_knn_matches_brute_force(spark):
         d.sort(key=lambda t: (round(t[0], 9), t[1]))
         want = np.mean([t[2] for t in d[:3]])
         assert abs(got[r[0]] - want) < 1e-9
+
+
+def test_donors_of_foreign_items_are_not_compared(monkeypatch):
+    """5,000 donors hold a heavy item of their own; only the light ones and the one that shares an item count."""
+    compared = []
+    shared = impute._shared_weights
+    monkeypatch.setattr(impute, "_shared_weights", lambda w, lines, lens: compared.append(len(lens)) or shared(w, lines, lens))
+    light = impute.DONOR_ROWS
+    donors = pd.DataFrame({"id": np.arange(light + 5001), "wsum": [1.0] * light + [5000.0] * 5001,
+                           "cols": [[0]] * light + [[i] for i in range(1, 5002)]})
+    rows = pd.DataFrame({"id": [9000, 9001], "wsum": [5001.0, 0.0], "cols": [[0, 77], []], "ws": [[1.0, 5000.0], []]})
+    got = impute._local_knn(2)(rows, donors)
+    assert sum(compared) == light + 1
+    assert sorted(zip(got["id"], got["donor_id"], got["dist"], strict=True)) == [
+        (9000, 0, 5000.0), (9000, light + 76, 1.0), (9001, 0, 1.0), (9001, 1, 1.0)]
