@@ -81,10 +81,7 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str, drift_threshold: flo
     totals = sn.anomaly_drift_score(newest).select("snapshot_id", "total_score").distinct()
     data_drift = newest.join(totals, "snapshot_id", "left").select(
         "model", F.coalesce("total_score", F.lit(0)).cast("double").alias("data_drift"))
-    reqs = sv.parse_requests(sv.unique_requests(log_df))
-    scores = reqs.where(F.col("_ok") & ~F.col("is_error")).select(
-        "model", "ts", F.explode("_preds.score").alias("score")).where(F.col("score").isNotNull())
-    ks = dr.ks_by_day(scores, start=log_df.agg(F.min("ts")).first()[0])
+    ks = dr.ks_by_day(sv.served_scores(log_df), start=log_df.agg(F.min("ts")).first()[0])
     pred = ks.groupBy("model").agg(F.max_by("statistic", "date").alias("prediction_drift"))
     alerts = al.sustained_alerts(points).groupBy("model").agg(F.count("*").alias("sustained_alerts"))
     last_gauge = points.groupBy("model").agg(F.max("ts").alias("as_of"))

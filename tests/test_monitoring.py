@@ -170,3 +170,18 @@ def test_requests_of_other_dates_stay_in_the_table(spark, small_dir, tmp_path):
     for part in ("a", "b", "b"):
         table = jobs.ingest_request_log(spark, str(tmp_path / part), root)
     assert table.count() == n and table.select("request_id").distinct().count() == n
+
+
+def test_ks_reads_the_scores_once(spark):
+    from cadence.operators.drift import ks_by_day
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            reads.add(len(pdf))
+            yield pdf
+    start = dt.datetime(2026, 10, 1)
+    rows = [("m", start + dt.timedelta(hours=6 * i), float(i % 7)) for i in range(60)]
+    df = spark.createDataFrame(rows, "model string, ts timestamp, score double").mapInPandas(counted, "model string, ts timestamp, score double")
+    assert ks_by_day(df, start=start).count() == 8
+    assert reads.value == 60
