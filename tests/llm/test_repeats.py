@@ -5,7 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from cadence.llm.repeats import remove_repeats, repeated_starts
+from cadence.llm.texts import may_match
 
 
 def expected(texts, length):
@@ -60,3 +63,12 @@ def test_column_refinement():
     for s in range(26):
         n = Counter(r[s:s + 5].tobytes() for r in rows)
         assert found[:, s].tolist() == [n[r[s:s + 5].tobytes()] > 1 for r in rows]
+
+
+def test_texts_without_repeats_are_not_moved(spark):
+    table = spark.range(20_000).select(F.xxhash64("id").alias("key"), "id")
+    asked = table.where("id % 10 = 3").select("key")
+    rows = may_match(table, asked, "key").collect()
+    assert len(rows) == 20_000 and all(r.may_match for r in rows if r.id % 10 == 3)
+    assert sum(r.may_match for r in rows) < 2_000 + 0.1 * 18_000
+    assert not any(r.may_match for r in may_match(table, asked.limit(0), "key").collect())
