@@ -31,12 +31,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.hashes import constants, mixed, parts, word_hashes
-from cadence.llm.texts import read, settle
+from cadence.llm.texts import read, settle, settle_by
 from cadence.llm.trie import SUCCESSOR_BITS, EliasFano, Level, quantise, restore
+from cadence.operators.reduce import freed_shuffles
 
 ORDER, WEIGHT = 3, 100.0
 #: Tokens in a chunk, n-grams in a shard, and occurrences of a word from which its successors are spread.
 CHUNK, SHARD, COMMON = 1_500_000, 3_000_000, 1_000_000
+#: Bytes sent of a word's hash where words are counted, and where it follows a context, which far fewer words do.
+WORD, SUCCESSOR = SUCCESSOR_BITS // 8, 4
 END = constants(1, 9)[0]
 MIX = constants(16, 10)
 
@@ -51,6 +54,45 @@ def unpack(data: bytes, kind: str | type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", kind)
 
 
+def pack_numbers(values: np.ndarray, size: int) -> bytes:
+    """The lowest ``size`` bytes of each number, all first bytes before all second ones.
+
+    Upper bytes that are small or in order then lie together and take next to no room.
+    """
+    data = np.ascontiguousarray(values).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return pack(np.ascontiguousarray(data[:, :size].T))
+
+
+def unpack_numbers(data: bytes, size: int) -> np.ndarray:
+    columns = unpack(data, np.uint8).reshape(size, -1)
+    out = np.zeros(columns.shape[1], np.uint64)
+    for b in range(size):
+        out |= columns[b].astype(np.uint64) << np.uint64(8 * b)
+    return out
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of ``keys``, from the faster plain sort: only equal keys are put in order afterwards."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    equal = ranked[1:] == ranked[:-1]
+    tied = np.flatnonzero(np.r_[False, equal] | np.r_[equal, False]) if len(keys) else order
+    order[tied] = order[tied][np.lexsort((order[tied], ranked[tied]))]
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, by rising key, and the number of every key's own one."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    del ranked
+    inverse = np.empty(len(keys), np.int32)
+    inverse[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], inverse
+
+
 def chunk_texts(docs: DataFrame) -> DataFrame:
     """Texts as chunks of numbered words: ``docs`` has doc_id, text and held_out."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -59,9 +101,13 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
         ids, held, sizes, tokens, number = [], [], [], [], TaskContext.get().partitionId() << 32
 
         def chunk() -> pa.RecordBatch:
-            words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+            words, places, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")  # common words get small numbers
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
             columns = [pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids)),
-                       *[pa.array([pack(x)], pa.binary()) for x in (np.concatenate(held), np.concatenate(sizes), words, places.astype(np.uint32))]]
+                       *[pa.array([x], pa.binary()) for x in (pack(np.concatenate(held)), pack(np.concatenate(sizes)), pack(words[order]),
+                                                       pack_numbers(rank[places], 4))]]
             return pa.RecordBatch.from_arrays(columns, names=["chunk", "ids", "held", "sizes", "words", "tokens"])
 
         for batch in parts(batches, 1):
@@ -85,7 +131,8 @@ class Chunk:
 
     def __init__(self, held: bytes, sizes: bytes, words: bytes, tokens: bytes):
         self.held, self.sizes = unpack(held, np.uint8), unpack(sizes, np.int64)
-        self.words, self.tokens = unpack(words, np.uint64), unpack(tokens, np.uint32)
+        self.words, self.tokens = unpack(words, np.uint64), unpack_numbers(tokens, 4).astype(np.uint32)
+        self.end = int(np.flatnonzero(self.words == END)[0])
         self.training = np.repeat(1 - self.held, self.sizes)
 
     def vocabulary(self, shards: int) -> list[np.ndarray]:
@@ -96,44 +143,50 @@ class Chunk:
     def ngrams(self, counts: np.ndarray, order: int, shards: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """As ``vocabulary``, for all orders from 2 on; and per order, where each token's n-gram is.
 
-        ``counts`` has how often each word of the chunk occurs in training.
+        ``counts`` has how often each word of the chunk occurs in training.  Every second order goes to the shard as
+        a context of the next one with no successor (0), so that its hash is sent once for both.
         """
         words = self.words[self.tokens]
-        place = np.arange(len(words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        before = np.where(place > 0, np.r_[0, self.tokens[:-1]], np.searchsorted(self.words, END))
-        spread = (1 + counts[before] // COMMON).astype(np.uint64)
-        context = np.zeros(len(words), np.uint64)
+        place = np.arange(len(words), dtype=np.int32) - np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
+        before = np.where(place > 0, np.roll(self.tokens, 1), np.uint32(self.end))
+        context, whole = np.zeros(len(words), np.uint64), words * MIX[1]
         sent, where, at = [], [], 0
         for n in range(2, order + 1):
             k = n - 1
             earlier = np.where(place >= k, np.r_[np.zeros(k, np.uint64), words[:-k]][:len(words)], END)
-            context = context + earlier * MIX[k]
-            key = mixed(mixed(context + MIX[0] * np.uint64(n)) + words)
-            _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-            held = mixed(context[first] + MIX[0] * np.uint64(n))
-            home = mixed(held + words[first] % spread[first]) % np.uint64(shards)
-            sent.append([held, words[first], np.bincount(inverse, self.training, len(first)).astype(np.uint32), home])
+            context, whole = context + earlier * MIX[k], whole + earlier * MIX[n]
+            del earlier  # arrays as long as the chunk are kept no longer than needed
+            alone = (order - n) % 2
+            first, inverse = distinct(mixed(mixed(whole + MIX[0] * np.uint64(n + 1)) if alone else
+                                            mixed(context + MIX[0] * np.uint64(n)) + words))
+            held = mixed(whole[first] + MIX[0] * np.uint64(n + 1)) if alone else mixed(context[first] + MIX[0] * np.uint64(n))
+            last = np.zeros(len(first), np.uint64) if alone else words[first]
+            home = mixed(held + last % (1 + counts[before[first]] // COMMON).astype(np.uint64)) % np.uint64(shards)
+            sent.append([held, last, np.bincount(inverse, self.training, len(first)).astype(np.uint32), home])
             where.append(inverse + at)
             at += len(first)
         return [np.concatenate(x) for x in zip(*sent, strict=True)], where
 
 
 def sending_order(sent: list[np.ndarray]) -> np.ndarray:
-    """By shard, and in a shard by context."""
-    return np.argsort((sent[3] << np.uint64(44)) | (sent[0] >> np.uint64(20)), kind="stable")
+    """By shard, in a shard by the upper bits of the context, and then by those of the successor."""
+    return stable_order((sent[3] << np.uint64(44)) | (sent[0] >> np.uint64(40) << np.uint64(20)) | (sent[1] >> np.uint64(44)))
+
 
+def send(chunk: int, sent: list[np.ndarray], size: int) -> pa.RecordBatch:
+    """One row per shard: contexts with their numbers of successors, successors and counts.
 
-def send(chunk: int, sent: list[np.ndarray]) -> pa.RecordBatch:
-    """One row per shard: contexts with their numbers of successors, successors and counts."""
+    Of a successor's hash the upper ``size`` bytes are sent, of a context's as many as a level keeps of a successor.
+    """
     order = sending_order(sent)
     contexts, successors, counts, home = (x[order] for x in sent)
-    low = (successors >> np.uint64(64 - SUCCESSOR_BITS)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BITS // 8]
+    contexts, successors = contexts >> np.uint64(64 - SUCCESSOR_BITS), successors >> np.uint64(64 - 8 * size)
     edges = np.flatnonzero(np.r_[True, home[1:] != home[:-1], True]) if len(home) else np.zeros(1, np.int64)
     rows = []
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         runs = np.flatnonzero(np.r_[True, contexts[a + 1:b] != contexts[a:b - 1]])
-        rows.append((int(home[a]), chunk, pack(contexts[a:b][runs]), pack(np.diff(np.r_[runs, b - a]).astype(np.uint32)),
-                     pack(np.ascontiguousarray(low[a:b])), pack(counts[a:b])))
+        rows.append((int(home[a]), chunk, pack_numbers(contexts[a:b][runs], SUCCESSOR_BITS // 8),
+                     pack_numbers(np.diff(np.r_[runs, b - a]), 4), pack_numbers(successors[a:b], size), pack_numbers(counts[a:b], 4)))
     types = (pa.int64(), pa.int64(), *[pa.binary()] * 4)
     columns = zip(*rows, strict=True) if rows else [[]] * 6
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
@@ -144,17 +197,14 @@ SENT = "shard long, chunk long, contexts binary, runs binary, successors binary,
 ANSWERED = "chunk long, shard long, found binary, words long, once long, twice long"
 
 
-def answer(exact: bool):
+def answer(exact: bool, size: int):
     """Build the level of one shard from all chunks and look up each chunk's n-grams."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         asked = []
         for r in rows.itertuples():
-            low = unpack(r.successors, np.uint8).reshape(-1, SUCCESSOR_BITS // 8)
-            successors = np.zeros(len(low), np.uint64)
-            for b in range(SUCCESSOR_BITS // 8):
-                successors |= low[:, b].astype(np.uint64) << np.uint64(8 * b)
-            asked.append((np.repeat(unpack(r.contexts, np.uint64), unpack(r.runs, np.uint32)), successors, unpack(r.counts, np.uint32)))
+            contexts = np.repeat(unpack_numbers(r.contexts, SUCCESSOR_BITS // 8), unpack_numbers(r.runs, 4).astype(np.int64))
+            asked.append((contexts, unpack_numbers(r.successors, size), unpack_numbers(r.counts, 4).astype(np.uint32)))
         contexts, successors, counts = (np.concatenate([a[k][a[2] > 0] for a in asked]) for k in range(3))
         known, number = np.unique(contexts, return_inverse=True)
         keys, place = np.unique(Level.relative(number, successors), return_inverse=True)
@@ -180,8 +230,9 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, weight: float =
     count) and score, both the log10 probability of the whole text with its end.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    chunks = settle(chunk_texts(docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"),
-                                            F.coalesce(held_out, F.lit(False)).alias("held_out"))))
+    chunks = chunk_texts(docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"),
+                                     F.coalesce(held_out, F.lit(False)).alias("held_out")))
+    chunks = settle_by(chunks, "chunk")  # so chunks stay in place when the values found for them arrive
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,10 +247,11 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, weight: float =
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, *data in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                yield send(number, Chunk(*data).vocabulary(shards))
+                yield send(number, Chunk(*data).vocabulary(shards), WORD)
 
     columns = ["chunk", "held", "sizes", "words", "tokens"]
-    words = settle(chunks.select(columns).mapInArrow(ask_words, SENT).groupBy("shard").applyInPandas(answer(True), ANSWERED))
+    with freed_shuffles(docs.sparkSession):
+        words = settle(chunks.select(columns).mapInArrow(ask_words, SENT).groupBy("shard").applyInPandas(answer(True, WORD), ANSWERED))
     vocabulary, once, twice = (x or 0 for x in words.agg(F.sum("words"), F.sum("once"), F.sum("twice")).first())
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
@@ -217,11 +269,10 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, weight: float =
             for _, number, *data, found in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 chunk = Chunk(*data)
                 counts = values(chunk.vocabulary(shards), found, np.uint64)
-                yield send(number, chunk.ngrams(counts.astype(np.int64), order, many)[0])
+                yield send(number, chunk.ngrams(counts.astype(np.int64), order, many)[0], SUCCESSOR)
 
     known = chunks.join(together(words, "word_counts"), "chunk")
-    # Both uses read the same columns, so Spark moves the chunks once.
-    ngrams = known.select("ids", *columns, "word_counts").mapInArrow(ask_ngrams, SENT).groupBy("shard").applyInPandas(answer(False), ANSWERED)
+    ngrams = known.select("ids", *columns, "word_counts").mapInArrow(ask_ngrams, SENT).groupBy("shard").applyInPandas(answer(False, SUCCESSOR), ANSWERED)
     known = known.join(together(ngrams, "ngram_counts"), "chunk")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +286,9 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, weight: float =
                 p = np.where(counts > 0, counts - discount, max(discount * vocabulary, 1)) / max(training, 1)
                 sent, where = chunk.ngrams(by_word, order, many)
                 seen = restore(values(sent, more, np.uint16))
+                del sent
                 starts = np.cumsum(chunk.sizes) - chunk.sizes
-                before, texts = counts, by_word[np.searchsorted(chunk.words, END)]
+                before, texts = counts, by_word[chunk.end]
                 for ngram in where:
                     context = np.r_[0, before[:-1]]  # a context is the n-gram that ends one token earlier,
                     context[starts] = texts  # and at the start of a text the end of any other

@@ -57,10 +57,13 @@ class EliasFano:
         low = values & ((np.uint64(1) << shift) - np.uint64(1))
         a = self.starts[np.where(known, upper, 0)]
         end = b = np.where(known, self.starts[np.minimum(upper + 1, len(self.starts) - 1)], a)
-        while np.any(a < b):  # the first number in the range whose lower bits are not smaller
-            middle = (a + b) // 2
-            less = (a < b) & (self.low(np.minimum(middle, self.size - 1)) < low)
-            a, b = np.where(less, middle + 1, a), np.where(less, b, np.minimum(b, middle))
+        a, b, unsettled = a.copy(), b.copy(), np.flatnonzero(a < b)
+        while len(unsettled):  # the first number in the range whose lower bits are not smaller
+            middle = (a[unsettled] + b[unsettled]) // 2
+            less = self.low(middle) < low[unsettled]
+            a[unsettled[less]] = middle[less] + 1
+            b[unsettled[~less]] = middle[~less]
+            unsettled = unsettled[a[unsettled] < b[unsettled]]
         hit = np.minimum(a, self.size - 1)
         return np.where(known & (a < end) & (self.low(hit) == low), hit, -1)
 
@@ -81,7 +84,9 @@ class Level:
 
     def find(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """The value of each n-gram, 0 where it is not there."""
-        number = self.contexts.find(contexts)
+        new = np.ones(len(contexts), bool)
+        new[1:] = contexts[1:] != contexts[:-1]
+        number = self.contexts.find(contexts[new])[np.cumsum(new) - 1]
         at = self.successors.find(self.relative(np.maximum(number, 0), successors))
         return np.where((number >= 0) & (at >= 0), self.values[at] if len(self.values) else 0, 0)
 

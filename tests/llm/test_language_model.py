@@ -93,3 +93,25 @@ def test_two_words_of_context_count_by_default(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score(df, F.lit(False)).count() == 0
+
+
+def test_ngrams_take_few_bytes():
+    """A context is sent once for two orders, and hashes as sorted bytes: half of 16 bytes a token."""
+    rng = np.random.default_rng(5)
+    words = np.sort(np.r_[language_model.END, rng.integers(0, 2 ** 63, 20_000).astype(np.uint64)])
+    tokens = np.minimum(rng.zipf(1.3, 200_000), 20_000)
+    sizes = np.full(1000, 200)
+    chunk = language_model.Chunk(*map(language_model.pack, (np.zeros(1000, np.uint8), sizes, words)), language_model.pack_numbers(tokens, 4))
+    sent, where = chunk.ngrams(np.ones(len(words), np.int64), 3, 2)
+    rows = language_model.send(0, sent, language_model.SUCCESSOR)
+    assert sum(rows.column(c).nbytes for c in range(2, 6)) < 8 * len(tokens)
+    assert len(where) == 2 and max(w.max() for w in where) == len(sent[0]) - 1
+
+
+def test_settled_rows_stay_in_place(spark):
+    from cadence.llm.texts import settle_by
+    left = settle_by(spark.range(100).withColumnRenamed("id", "k"), "k")
+    right = spark.range(50).withColumnRenamed("id", "k").groupBy("k").count()
+    joined = left.join(right.hint("merge"), "k")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 50
