@@ -15,8 +15,11 @@ with fuller sequences; other input columns, whatever their names, are ignored.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import compress, count
+from operator import not_
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -49,32 +52,47 @@ class WordEncoder:
         self.known = _known.setdefault(path, {"": b""})
 
     @staticmethod
-    def core(word: str) -> str:
-        """A word without the punctuation after its last letter or digit, in lower case if it is ASCII.
+    def fold(text: str) -> str:
+        """The text with A-Z in lower case, unless that changes how its accents are composed.
 
-        The tokenizer starts a new token at such punctuation and folds case, so far fewer cores than words
-        are new.
+        The tokenizer composes accents and then folds case, so far fewer folded words are new.
         """
+        if text.isascii():
+            return text.lower()
+        folded = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        return folded if is_normalized("NFC", text) and is_normalized("NFC", folded) else text
+
+    @staticmethod
+    def core(word: str) -> str:
+        """A word without the punctuation after its last letter or digit, where the tokenizer starts a new token."""
         core = word.rstrip(".,!?;:%$#*&")
-        if not core or not core[-1].lower()[-1].isalnum():
-            core = word
-        return core.lower() if core.isascii() else core
+        return core if core and core[-1].lower()[-1].isalnum() else word
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.known[""] = b""
-        new = set(chain.from_iterable(split)).difference(self.known)
-        cut = {word: self.core(word) for word in new}
-        missing = list({part for word, core in cut.items() for part in (core, word[len(core):])}.difference(self.known))
+        split = [self.fold(t).replace("\n", " ").split(" ") for t in texts]
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+            known[""] = b""
+        found = [list(map(known.get, words)) for words in split]
+        gaps = [list(compress(count(), map(not_, ids))) for ids in found]
+        new = {words[i] for words, at in zip(split, gaps, strict=True) for i in at}.difference(known)
+        cores = {word: core for word in new if (core := self.core(word)) is not word}
+        new.difference_update(cores)
+        new.update(cores.values(), [word[len(core):] for word, core in cores.items()])
+        missing = list(new.difference(known))
         for i in range(0, len(missing), 20_000):
             part = missing[i:i + 20_000]
             for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        self.known.update({word: self.known[core] + self.known[word[len(core):]] for word, core in cut.items()})
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+                ids = e.ids
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, core in cores.items():
+            known[word] = known[core] + known[word[len(core):]]
+        for words, ids, at in zip(split, found, gaps, strict=True):
+            for i in at:
+                ids[i] = known[words[i]]
+        return list(map(b"".join, found))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, doc_id: str = "doc_id",

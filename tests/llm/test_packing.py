@@ -10,7 +10,7 @@ from cadence.llm import packing
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", "The cat's mat.\nIT'S 12,5%!! (ok).", "<|endoftext|> x<|startoftext|>y.", "ΑΣ. Σ İ! é. é. ß:", "a b\tc\r\nd  ",
-         "it's. ''' #### &amp; ̸ ≠ x=", "1.2.3. v2.0! ?! ...", "日本語。 日本語!", "word " * 5000]
+         "it's. ''' #### &amp; ̸ ≠ x=", "1.2.3. v2.0! ?! ...", "日本語。 日本語!", "J\u030c J\u030c. H\u0331 E\u0301A KÉ ÉCOLE!", "word " * 5000]
 
 
 def test_word_encoder_equals_tokenizer():
@@ -22,6 +22,13 @@ def test_word_encoder_equals_tokenizer():
         assert np.frombuffer(got, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_case_makes_no_new_words():
+    encoder = packing.WordEncoder(PATH)
+    encoder.encode(["zyxwvé zyxwvo"])
+    before = len(encoder.known)
+    assert len({*encoder.encode(["zyxwvé zyxwvo", "ZYXwvé Zyxwvo"])}) == 1 and len(encoder.known) == before
+
+
 def test_pieces_and_packing(spark):
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS * 12)], "doc_id long, text string, block int")
     pieces = packing.tokenize(df, PATH, with_ids=True)
