@@ -19,6 +19,7 @@ import struct
 from collections.abc import Iterator
 from itertools import compress, count
 from operator import not_
+from threading import Timer
 from unicodedata import is_normalized
 from zlib import crc32
 
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 from cadence.llm.texts import read, settle
 
 SEQUENCE = 2048
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers before it starts afresh, and seconds after its last text until it forgets them all.
+REMEMBERED, RESTED = 1_000_000, 5.0
 
 _known: dict[str, dict[str, bytes]] = {}
 
@@ -42,14 +43,29 @@ class WordEncoder:
 
     It fits tokenizers that fold case, split letters and digits from punctuation, and drop white
     space, so a text's ids are those of its words in order.
+
+    ``rest`` leaves the words to the worker's next encoder.  Workers go on to other jobs, which need the memory,
+    so what no encoder takes up soon is dropped.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known = _known.setdefault(path, {"": b""})
+        self.path, self.tokenizer = path, Tokenizer.from_file(path)
+        self.known = _known.pop(path, None) or {"": b""}
+
+    def rest(self) -> None:
+        """Leave the words for the next encoder, for ``RESTED`` seconds."""
+        known = _known[self.path] = self.known
+
+        def drop() -> None:
+            if _known.get(self.path) is known:
+                _known.pop(self.path, None)
+
+        timer = Timer(RESTED, drop)
+        timer.daemon = True
+        timer.start()
 
     @staticmethod
     def fold(text: str) -> str:
@@ -119,6 +135,7 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, doc_id:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(took)), *[pa.array(c, t) for c, t in zip(columns, types)]],
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])
+        encoder.rest()
 
     return docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).mapInArrow(cut, schema)
 

@@ -1,12 +1,16 @@
 """Tokenizing and packing."""
 
 import os
+import time
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.llm import packing
+from cadence.llm.texts import settle
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", "The cat's mat.\nIT'S 12,5%!! (ok).", "<|endoftext|> x<|startoftext|>y.", "ΑΣ. Σ İ! é. é. ß:", "a b\tc\r\nd  ",
@@ -29,6 +33,28 @@ def test_case_makes_no_new_words():
     assert len({*encoder.encode(["zyxwvé zyxwvo", "ZYXwvé Zyxwvo"])}) == 1 and len(encoder.known) == before
 
 
+def test_words_are_left_to_the_next_encoder_and_then_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "RESTED", 0.2)
+    encoder = packing.WordEncoder(PATH)
+    encoder.encode(["some words"])
+    encoder.rest()
+    encoder = packing.WordEncoder(PATH)
+    assert "words" in encoder.known
+    encoder.rest()
+    del encoder
+    time.sleep(1)
+    assert "words" not in packing.WordEncoder(PATH).known
+
+
+def test_long_texts_go_to_workers_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    assert settle(texts.mapInArrow(sizes, "size long")).agg(F.max("size")).first()[0] < 8 << 20
+
+
 def test_pieces_and_packing(spark):
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS * 12)], "doc_id long, text string, block int")
     pieces = packing.tokenize(df, PATH, with_ids=True)
